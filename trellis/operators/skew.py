@@ -22,25 +22,29 @@ from pyspark.sql import functions as F
 
 @dataclass
 class SaltedEdges:
-    """Edges (src, dst, salt, weight) partitioned by (src, salt), plus the hot sources."""
+    """Edges (src, dst[, weight][, salt]) laid out for joins on ``src``, plus the hot sources.
+
+    Without hot sources the edges are hash-partitioned by ``src`` alone;
+    otherwise by (src, salt).
+    """
 
     edges: DataFrame
-    hot: DataFrame
+    hot: DataFrame | None
     salts: int
     partitions: int
 
     def expand(self, frame: DataFrame, key: str = "id") -> DataFrame:
         """Add ``salt`` to ``frame``: one row per sub-key for hot ids, salt 0 otherwise."""
-        if self.salts <= 1:
-            return frame.withColumn("salt", F.lit(0))
         tagged = frame.join(F.broadcast(self.hot.withColumnRenamed("src", key)), key, "left")
         salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(self.salts - 1))).otherwise(F.array(F.lit(0)))
         return tagged.withColumn("salt", F.explode(salts)).drop("_hot")
 
     def join(self, frame: DataFrame, key: str = "id") -> DataFrame:
         """Inner join ``frame`` to the edges on ``frame[key] == src``."""
+        if self.hot is None:
+            return frame.withColumnRenamed(key, "src").join(self.edges, "src")
         side = self.expand(frame, key).withColumnRenamed(key, "src")
-        return side.join(self.edges, ["src", "salt"])
+        return side.join(self.edges, ["src", "salt"]).drop("salt")
 
     def release(self) -> None:
         self.edges.unpersist()
@@ -49,32 +53,33 @@ class SaltedEdges:
 def salt_edges(edges: DataFrame, weight: str | None = None, max_hot: int = 1000, max_salts: int = 64) -> SaltedEdges:
     """Lay out ``edges`` (src, dst[, weight]) for repeated joins on ``src``.
 
-    The result is hash-partitioned by (src, salt) and persisted (memory,
-    spilling to disk; lost blocks are recomputed from the lineage), so each
-    later join shuffles only the other, smaller side.
+    The edges are hash-partitioned by source and persisted (memory, spilling
+    to disk; lost blocks are recomputed from the lineage), so each later
+    join shuffles only the other, smaller side.  One aggregate over the
+    persisted edges finds the largest source; only when it exceeds the hot
+    threshold are the hot sources listed and their edges re-laid by
+    (src, salt).
     """
     spark = edges.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = ["src", "dst"] + ([weight] if weight else [])
-    edges = edges.select(*cols)
-    counts = edges.groupBy("src").agg(F.count("*").alias("n"))
-    total = edges.count()
+    base = edges.select(*cols).repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    counts = base.groupBy("src").agg(F.count("*").alias("n"))
+    stats = counts.agg(F.sum("n").alias("total"), F.max("n").alias("largest")).first()
+    total, largest = int(stats["total"] or 0), int(stats["largest"] or 0)
     threshold = max(1, total // (4 * partitions))
-    top = (
-        counts.where(F.col("n") > threshold)
-        .orderBy(F.desc("n")).limit(max_hot).collect()
+    if largest <= threshold:
+        return SaltedEdges(base, None, 1, partitions)
+    top = counts.where(F.col("n") > threshold).orderBy(F.desc("n")).limit(max_hot).collect()
+    salts = max(2, min(max_salts, math.ceil(largest / threshold)))
+    hot = spark.createDataFrame([(int(r["src"]), True) for r in top], "src BIGINT, _hot BOOLEAN")
+    salted = (
+        base.join(F.broadcast(hot), "src", "left")
+        .withColumn("salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+        .drop("_hot")
+        .repartition(partitions, "src", "salt")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    if not top:
-        salted = edges.withColumn("salt", F.lit(0))
-        salts = 1
-        hot = spark.createDataFrame([], "src BIGINT, _hot BOOLEAN")
-    else:
-        salts = max(2, min(max_salts, math.ceil(top[0]["n"] / threshold)))
-        hot = spark.createDataFrame([(int(r["src"]), True) for r in top], "src BIGINT, _hot BOOLEAN")
-        salted = (
-            edges.join(F.broadcast(hot), "src", "left")
-            .withColumn("salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-            .drop("_hot")
-        )
-    laid_out = salted.repartition(partitions, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
-    return SaltedEdges(laid_out, hot, salts, partitions)
+    salted.count()
+    base.unpersist()
+    return SaltedEdges(salted, hot, salts, partitions)
