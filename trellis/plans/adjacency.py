@@ -63,15 +63,15 @@ SELECT src AS id, list_sort(coalesce(list(dst) FILTER (WHERE dst IS NOT NULL), [
 FROM edges WHERE src IS NOT NULL GROUP BY src
 """
 ADJACENCY_MERGE_REPEATED_SQL = """
-SELECT id, coalesce(flatten(list(list_filter(adjacent, x -> x IS NOT NULL) ORDER BY file, line_no)), []) AS adjacent,
+SELECT id, coalesce(flatten(list(list_filter(adjacent, lambda x: x IS NOT NULL) ORDER BY file, line_no)), []) AS adjacent,
        count(*) AS lines
 FROM adjacency GROUP BY id
 """
 ADJACENCY_LAST_LINE_WINS_SQL = """
-SELECT id, list_filter(adjacent, x -> x IS NOT NULL) AS adjacent, file, line_no FROM adjacency
+SELECT id, list_filter(adjacent, lambda x: x IS NOT NULL) AS adjacent, file, line_no FROM adjacency
 QUALIFY row_number() OVER (
   PARTITION BY id
-  ORDER BY len(list_filter(adjacent, x -> x IS NOT NULL)) > 0 DESC, file DESC, line_no DESC) = 1
+  ORDER BY len(list_filter(adjacent, lambda x: x IS NOT NULL)) > 0 DESC, file DESC, line_no DESC) = 1
 """
 UNDECLARED_TARGETS_SQL = """
 SELECT n AS id, count(*) AS refs FROM (SELECT unnest(adjacent) AS n FROM adjacency)
@@ -81,9 +81,9 @@ ADJACENCY_QUALITY_REPORT_SQL = """
 WITH ids AS (SELECT id, count(*) AS c FROM adjacency GROUP BY id),
 lines AS (
   SELECT a.file, a.id, a.adjacent, ids.c,
-         len(list_filter(a.adjacent, x -> x IS NOT NULL)) AS entries,
-         len(a.adjacent) - len(list_filter(a.adjacent, x -> x IS NOT NULL)) AS null_entries,
-         len(list_filter(a.adjacent, x -> x = a.id)) AS self_loops
+         len(list_filter(a.adjacent, lambda x: x IS NOT NULL)) AS entries,
+         len(a.adjacent) - len(list_filter(a.adjacent, lambda x: x IS NOT NULL)) AS null_entries,
+         len(list_filter(a.adjacent, lambda x: x = a.id)) AS self_loops
   FROM adjacency a JOIN ids USING (id)
 ),
 und AS (
