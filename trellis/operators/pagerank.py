@@ -30,7 +30,7 @@ def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
     vertices = edge_ends(pairs).join(
         out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left"
     ).select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    vertices = checkpoint(vertices)
+    vertices = checkpoint(vertices, "pagerank-vertices")
     n = vertices.count()
     if n == 0:
         return spark.createDataFrame([], "id BIGINT, rank DOUBLE")
@@ -44,7 +44,8 @@ def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("weight")).alias("c"))
             )
             ranks = checkpoint(
-                ranks.select("id", "has_out").join(contrib, "id", "left").select(
+                name="pagerank-ranks",
+                df=ranks.select("id", "has_out").join(contrib, "id", "left").select(
                     "id", "has_out",
                     (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
                 )

@@ -6,8 +6,8 @@ Instead, the edges of hot sources are spread over ``salts`` sub-keys by a
 hash of the target, and the other side of the join repeats each hot id
 once per sub-key.  The hot set is found by counting, and only sources
 above ``rows / (4 * partitions)`` qualify, so at most ``4 * partitions``
-ids (and never more than ``max_hot``) are broadcast: its size is bounded
-by construction, not by the data.
+ids (and never more than ``max_hot``) are embedded in the plan as an
+``IN`` list: its size is bounded by construction, not by the data.
 """
 
 from __future__ import annotations
@@ -22,26 +22,25 @@ from pyspark.sql import functions as F
 
 @dataclass
 class SaltedEdges:
-    """Edges (src, dst[, weight][, salt]) laid out for joins on ``src``, plus the hot sources.
+    """Edges (src, dst[, weight][, salt]) laid out for joins on ``src``, plus the hot source ids.
 
     Without hot sources the edges are hash-partitioned by ``src`` alone;
     otherwise by (src, salt).
     """
 
     edges: DataFrame
-    hot: DataFrame | None
+    hot: list[int]
     salts: int
     partitions: int
 
     def expand(self, frame: DataFrame, key: str = "id") -> DataFrame:
         """Add ``salt`` to ``frame``: one row per sub-key for hot ids, salt 0 otherwise."""
-        tagged = frame.join(F.broadcast(self.hot.withColumnRenamed("src", key)), key, "left")
-        salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(self.salts - 1))).otherwise(F.array(F.lit(0)))
-        return tagged.withColumn("salt", F.explode(salts)).drop("_hot")
+        salts = F.when(F.col(key).isin(self.hot), F.sequence(F.lit(0), F.lit(self.salts - 1))).otherwise(F.array(F.lit(0)))
+        return frame.withColumn("salt", F.explode(salts))
 
     def join(self, frame: DataFrame, key: str = "id") -> DataFrame:
         """Inner join ``frame`` to the edges on ``frame[key] == src``."""
-        if self.hot is None:
+        if not self.hot:
             return frame.withColumnRenamed(key, "src").join(self.edges, "src")
         side = self.expand(frame, key).withColumnRenamed(key, "src")
         return side.join(self.edges, ["src", "salt"]).drop("salt")
@@ -69,14 +68,12 @@ def salt_edges(edges: DataFrame, weight: str | None = None, max_hot: int = 1000,
     total, largest = int(stats["total"] or 0), int(stats["largest"] or 0)
     threshold = max(1, total // (4 * partitions))
     if largest <= threshold:
-        return SaltedEdges(base, None, 1, partitions)
+        return SaltedEdges(base, [], 1, partitions)
     top = counts.where(F.col("n") > threshold).orderBy(F.desc("n")).limit(max_hot).collect()
     salts = max(2, min(max_salts, math.ceil(largest / threshold)))
-    hot = spark.createDataFrame([(int(r["src"]), True) for r in top], "src BIGINT, _hot BOOLEAN")
+    hot = [int(r["src"]) for r in top]
     salted = (
-        base.join(F.broadcast(hot), "src", "left")
-        .withColumn("salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-        .drop("_hot")
+        base.withColumn("salt", F.when(F.col("src").isin(hot), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
         .repartition(partitions, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

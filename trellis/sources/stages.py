@@ -26,9 +26,16 @@ def load_stage(spark: SparkSession, path: str) -> DataFrame | None:
     return None
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
-    from trellis.config import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it once to a new folder below the checkpoint root.
+
+    The rows are stored as Parquet on the shared checkpoint storage and read
+    back, so they survive the loss of any executor.  Unlike
+    ``Dataset.checkpoint``, which runs the plan once to count and again to
+    write, the plan runs once.
+    """
+    from trellis.config import work_dir
+
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
