@@ -7,8 +7,8 @@ largest seed with a shortest path to it.  Labels are final once set, so
 only the newest frontier sends, and a round that labels nothing ends the
 run.
 
-Every round is written as its own stage folder (``round=<r>``) below a
-stage directory: the state after round ``r`` is the union of folders ``0..r``.
+Every round is committed as its own write-once stage (``round-<r>``) below a
+stage directory: the state after round ``r`` is the union of rounds ``0..r``.
 This cuts the lineage each round, lets a stopped run resume from its last
 committed round, and leaves each round's write proportional to the
 vertices it labelled, not to the whole graph.
@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from trellis.config import work_dir
 from trellis.operators.adjacency import adjacency_to_edges
 from trellis.operators.skew import SaltedEdges, salt_edges
-from trellis.sources import storage
+from trellis.sources import commits
 
 STATE_SCHEMA = "id BIGINT, label BIGINT, depth INT"
 
@@ -97,21 +97,25 @@ def edge_ends(edges: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- the rounds
 
-def _round_path(stage_dir: str, r: int) -> str:
-    return f"{stage_dir.rstrip('/')}/round={r}"
+def _round(r: int) -> str:
+    return f"round-{r}"
 
 
 def completed_rounds(spark: SparkSession, stage_dir: str) -> int:
     """The last round ``r`` such that rounds 0..r are all committed, or -1."""
     r = -1
-    while storage.is_complete(spark, _round_path(stage_dir, r + 1)):
+    while commits.committed(spark, stage_dir, _round(r + 1)) is not None:
         r += 1
     return r
 
 
+def read_round(spark: SparkSession, stage_dir: str, r: int) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(commits.committed(spark, stage_dir, _round(r)))
+
+
 def read_state(spark: SparkSession, stage_dir: str, through: int) -> DataFrame:
     """Labelled vertices (id, label, depth) of rounds 0..``through``."""
-    paths = [_round_path(stage_dir, r) for r in range(through + 1)]
+    paths = [commits.committed(spark, stage_dir, _round(r)) for r in range(through + 1)]
     return spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
 
@@ -138,22 +142,22 @@ def spread_labels(
         start = seeds.select("id").distinct().select(
             "id", F.col("id").alias("label"), F.lit(0).cast("int").alias("depth")
         )
-        start.write.mode("overwrite").parquet(_round_path(stage_dir, 0))
+        commits.commit(start, stage_dir, _round(0))
         done = 0
     owned = not isinstance(edges, SaltedEdges)
     salted = salt_edges(edges) if owned else edges
     try:
         r = done
-        frontier = spark.read.schema(STATE_SCHEMA).parquet(_round_path(stage_dir, r))
+        frontier = read_round(spark, stage_dir, r)
         while (max_rounds is None or r < max_rounds) and not frontier.isEmpty():
             senders = sender_filter(frontier) if sender_filter else frontier
             offers = salted.join(senders.select("id", "label"))
             best = offers.groupBy(F.col("dst").alias("id")).agg(F.max("label").alias("label"))
             labelled = read_state(spark, stage_dir, r).select("id")
             new = best.join(labelled, "id", "left_anti").select("id", "label", F.lit(r + 1).cast("int").alias("depth"))
-            new.write.mode("overwrite").parquet(_round_path(stage_dir, r + 1))
+            commits.commit(new, stage_dir, _round(r + 1))
             r += 1
-            frontier = spark.read.schema(STATE_SCHEMA).parquet(_round_path(stage_dir, r))
+            frontier = read_round(spark, stage_dir, r)
         return read_state(spark, stage_dir, r)
     finally:
         if owned:

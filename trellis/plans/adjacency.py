@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trellis.config import work_dir
 from trellis.operators import adjacency as A
-from trellis.sources import storage
+from trellis.sources import commits
 from trellis.sources.tables import read_table
 
 
@@ -17,16 +17,13 @@ def _adjacency(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_lines_into(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of adjacency lines into the keyed table stored at ``table_dir``.
 
-    Versions are folders ``v=<n>``; the new version is written in full and
-    becomes current only once committed, so a failed merge leaves the
-    previous version in place.
+    Each merge commits a new write-once version (``v<n>``) computed from the
+    last committed one, so a failed merge leaves the previous version current.
     """
-    versions = [int(name[2:]) for name in storage.list_children(spark, table_dir) if name.startswith("v=")]
-    committed = [v for v in versions if storage.is_complete(spark, f"{table_dir}/v={v}")]
-    current = spark.read.parquet(f"{table_dir}/v={max(committed)}") if committed else None
-    nxt = max(versions, default=-1) + 1
-    A.upsert_lines(current, batch).write.parquet(f"{table_dir}/v={nxt}")
-    return spark.read.parquet(f"{table_dir}/v={nxt}")
+    versions = sorted(int(n[1:]) for n in commits.committed_names(spark, table_dir) if n.startswith("v"))
+    current = spark.read.parquet(commits.committed(spark, table_dir, f"v{versions[-1]}")) if versions else None
+    path = commits.commit(A.upsert_lines(current, batch), table_dir, f"v{(versions[-1] + 1) if versions else 0}")
+    return spark.read.parquet(path)
 
 
 def adjacency_to_edges(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,29 +1,26 @@
 """Stored stages: intermediate results written to Parquet and read back.
 
 A stage cuts the lineage of an iterative job and lets a stopped job resume:
-a stage folder counts as complete only once Spark has committed it (its
-``_SUCCESS`` marker), so a half-written stage is never reused.
+a stage counts as complete only once its commit marker exists (see
+:mod:`trellis.sources.commits`), so a half-written stage is never reused.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trellis.sources import storage
+from trellis.sources import commits
 
 
-def save_stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing an incomplete earlier attempt) and read it back."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def save_stage(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Commit ``df`` as stage ``name`` of ``folder`` (once) and read it back."""
+    return df.sparkSession.read.parquet(commits.commit(df, folder, name))
 
 
-def load_stage(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stage at ``path`` when complete, else None."""
-    if storage.is_complete(spark, path):
-        return spark.read.parquet(path)
-    return None
+def load_stage(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The committed stage ``name`` of ``folder``, else None."""
+    path = commits.committed(spark, folder, name)
+    return spark.read.parquet(path) if path else None
 
 
 def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:

@@ -30,10 +30,10 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file at ``path`` (overwriting), used as a commit marker."""
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file at ``path``; fails if it exists, so a marker is never replaced."""
     fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
@@ -48,9 +48,3 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     stream.close()
     return str(text)
 
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (never a caller-given path)."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

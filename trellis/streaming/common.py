@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from trellis.sources import storage
+from trellis.sources import commits
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
@@ -32,14 +32,13 @@ def run_to_end(writer: DataStreamWriter, checkpoint_dir: str) -> None:
 
 
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    names = storage.list_children(spark, table_dir)
-    return sorted(int(n[2:]) for n in names if n.startswith("v=") and storage.is_complete(spark, f"{table_dir}/{n}"))
+    return sorted(int(n[1:]) for n in commits.committed_names(spark, table_dir) if n.startswith("v"))
 
 
 def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest committed version of a versioned table (older than ``before`` if given)."""
     versions = [v for v in _versions(spark, table_dir) if before is None or v < before]
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]}") if versions else None
+    return spark.read.parquet(commits.committed(spark, table_dir, f"v{versions[-1]}")) if versions else None
 
 
 def read_versioned(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
@@ -48,19 +47,22 @@ def read_versioned(spark: SparkSession, table_dir: str, schema: str) -> DataFram
 
 
 def write_version(batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+    """Commit the table version of ``batch_id``; a batch already committed is not applied again."""
+    commits.commit(batch, table_dir, f"v{batch_id}")
 
 
 def upsert_batch(table_dir: str, keys: Sequence[str], merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
-    """A ``foreachBatch`` function keeping a table keyed by ``keys`` in version folders.
+    """A ``foreachBatch`` function keeping a table keyed by ``keys`` in write-once versions.
 
     ``merge(previous, batch)`` returns the new full table; the previous
-    table is the newest committed version older than the batch, so a
-    replayed batch after a restart produces the same version again.
+    table is the newest committed version older than the batch.  A batch
+    replayed after a restart finds its version committed and is skipped.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if commits.committed(spark, table_dir, f"v{batch_id}") is not None:
+            return
         previous = latest_version(spark, table_dir, before=batch_id)
         write_version(merge(previous, batch), table_dir, batch_id)
 

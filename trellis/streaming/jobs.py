@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trellis.operators import kmeans as K
 from trellis.sources import lines as L
-from trellis.sources import storage
+from trellis.sources import commits
 from trellis.streaming.common import (
     ROCKSDB, both_present, latest_version, read_versioned, replace_keys, run_to_end, upsert_batch,
     with_state_store, write_version,
@@ -109,40 +109,37 @@ def run_nearest_centroid(points: DataFrame, centroids: K.Centroids, out_dir: str
 def run_edge_ingest(lines: DataFrame, table_dir: str, quarantine_dir: str, log_dir: str, checkpoint_dir: str) -> DataFrame:
     """Parse arriving edge-list lines (file, line_no, line); valid edges appended, invalid quarantined.
 
-    Each batch writes its valid rows, its rejects and the names of the
-    files it finished under its own batch folder, overwriting on replay.
-    Lines of a file already in the processed-files log are skipped, so a
-    file is ingested once even when a restart hands it over again.
+    Each batch commits its valid rows, its rejects and the names of the
+    files it finished as write-once stages named after the batch id; a
+    replayed batch finds them committed and is skipped.  Lines of a file
+    already in the processed-files log are dropped, so a file is ingested
+    once even when a restart hands it over again.
     """
     spark = lines.sparkSession
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        done = [f"{log_dir}/batch={b}" for b in _batches(spark, log_dir) if b < batch_id]
+        name = f"batch-{batch_id}"
+        if commits.committed(spark, log_dir, name) is not None:
+            return
+        done = [commits.committed(spark, log_dir, n) for n in commits.committed_names(spark, log_dir)]
         if done:
-            seen = spark.read.schema("file STRING").parquet(*done)
-            batch = batch.join(F.broadcast(seen.distinct()), "file", "left_anti") if seen.count() < 1_000_000 else batch.join(seen.distinct(), "file", "left_anti")
+            seen = spark.read.schema("file STRING").parquet(*done).distinct()
+            batch = batch.join(seen, "file", "left_anti")
         classified = L.classify_edge_lines(batch).persist()
         try:
-            classified.where("reason IS NULL").select("file", "line_no", "src", "dst").write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
-            classified.where("reason IS NOT NULL").select("file", "line_no", "line", "reason").write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
-            classified.select("file").distinct().write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+            commits.commit(classified.where("reason IS NULL").select("file", "line_no", "src", "dst"), table_dir, name)
+            commits.commit(classified.where("reason IS NOT NULL").select("file", "line_no", "line", "reason"), quarantine_dir, name)
+            commits.commit(classified.select("file").distinct(), log_dir, name)
         finally:
             classified.unpersist()
 
     run_to_end(lines.writeStream.foreachBatch(ingest), checkpoint_dir)
-    parts = [f"{table_dir}/batch={b}" for b in _batches(spark, table_dir)]
+    parts = [commits.committed(spark, table_dir, n) for n in commits.committed_names(spark, table_dir)]
     if not parts:
         return spark.createDataFrame([], "file STRING, line_no BIGINT, src BIGINT, dst BIGINT")
     return spark.read.schema("file STRING, line_no BIGINT, src BIGINT, dst BIGINT").parquet(*parts)
 
 
-def _batches(spark: SparkSession, folder: str) -> list[int]:
-    return sorted(
-        int(n[len("batch="):]) for n in storage.list_children(spark, folder)
-        if n.startswith("batch=") and storage.is_complete(spark, f"{folder}/{n}")
-    )
-
-
 __all__ = [
     "run_degree_histogram", "run_edge_dedup", "run_daily_arrivals", "run_out_degree_upsert",
     "run_nearest_centroid", "run_edge_ingest", "latest_version", "write_version",
