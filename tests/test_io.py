@@ -104,3 +104,40 @@ def test_streams_restart_without_loss_or_repeats(spark, scratch):
     assert dedup.count() == 4
     assert rows(upsert, "id", "rows", "degree") == [(1, 3, 3), (2, 2, 1)]
     assert rows(daily.select(F.col("day").cast("string"), "rows", "edges")) == [("1970-01-01", 4, 4), ("1970-01-02", 1, 0), ("1970-01-04", 1, 0)]
+
+
+def test_lenient_histogram_job(spark, scratch):
+    write_text(spark, f"{scratch}/in", ["1,2", "1,x", "", "2,3,4", " 3 ,4\r"])
+    out = DP.run_lenient_histogram(spark, f"{scratch}/in", f"{scratch}/out")
+    assert rows(out) == [(0, 1), (1, 3)]
+    text = sorted(r["value"] for r in spark.read.text(f"{scratch}/out").collect())
+    assert text == ["0,1", "1,3"]
+
+
+def test_kmeans_files_job(spark, scratch):
+    from trellis.plans import clustering
+
+    write_text(spark, f"{scratch}/p", ["0,0", "2,0", "4.0,0", "1.2e1,0"])
+    write_text(spark, f"{scratch}/c", ["0,0", "4,0", "4,0", "100,100"])
+    out = clustering.run_kmeans_files(spark, f"{scratch}/p", f"{scratch}/c", f"{scratch}/out")
+    assert rows(out) == [(0, 2.0, 0.0), (1, 12.0, 0.0)]
+    assert sorted(r["value"] for r in spark.read.text(f"{scratch}/out").collect()) == ["(12.0,0.0)", "(2.0,0.0)"]
+    write_text(spark, f"{scratch}/bad", ["0,0", "n/a,1"])
+    with pytest.raises(Exception, match="invalid point line"):
+        clustering.run_kmeans_files(spark, f"{scratch}/bad", f"{scratch}/c", f"{scratch}/out2")
+
+
+def test_partition_jobs_over_text(spark, scratch):
+    from trellis.plans import partitions
+
+    write_text(spark, f"{scratch}/g", ["1,3,4", "2,3", "3,4,5", "4,1", "5,9", "6,1", "7", "8"])
+    sizes = partitions.run_label_partition_strict(spark, f"{scratch}/g", f"{scratch}/lp")
+    # One file: its first five lines seed 1..5; 6, 7 and 8 stay unreached.
+    assert rows(sizes) == [(-1, 3), (1, 1), (2, 1), (3, 1), (4, 1), (5, 1)]
+    bfs = partitions.run_bfs_partition(spark, f"{scratch}/g", f"{scratch}/stage", f"{scratch}/bfs", rounds=8, seeds=2, fmt="text")
+    assert rows(bfs) == [(1, 2), (2, 4)]
+    text = [r["value"] for r in spark.read.text(f"{scratch}/bfs").collect()]
+    assert text == ["1\t2", "2\t4"]
+    write_text(spark, f"{scratch}/bad", ["1,2", "2,x"])
+    with pytest.raises(Exception, match="invalid adjacency line"):
+        partitions.run_label_partition_strict(spark, f"{scratch}/bad", f"{scratch}/lp2")

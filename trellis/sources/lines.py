@@ -44,6 +44,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def require_valid(lines: DataFrame, ok: Column, what: str) -> None:
+    """Fail with the position of the first line where ``ok`` is not true.
+
+    The check runs eagerly, before the caller computes or writes anything:
+    a check inside the plan could be skipped, because Spark evaluates
+    not-null filters on the parsed columns first and may prune unused ones.
+    The probe stops at the first invalid line.
+    """
+    bad = lines.where(~F.coalesce(ok, F.lit(False))).select("file", "line_no").limit(1).collect()
+    if bad:
+        raise ValueError(f"invalid {what} line {bad[0]['file']}:{bad[0]['line_no']}")
+
+
 # ---------------------------------------------------------------- edges
 
 def _edge_fields(line: Column) -> Column:
@@ -95,19 +108,11 @@ def lenient_edges(lines: DataFrame) -> DataFrame:
 
 
 def strict_edges(lines: DataFrame) -> DataFrame:
-    """(src, dst) of every line; the first line that is not 'int,int[,...]' fails the job.
-
-    The check is part of the projection (``raise_error``), so it runs on the
-    executors wherever the plan reads the lines and can never be pruned
-    away with an unused column.
-    """
+    """(src, dst) of every line; any line that is not 'int,int[,...]' fails the job first."""
     fields = P.split_fields(F.col("line"))
     f1, f2 = P.field(fields, 0), P.field(fields, 1)
-    ok = (F.size(fields) >= 2) & P.is_int64_text(f1) & P.is_int64_text(f2)
-    checked = F.when(ok, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("invalid edge line "), F.col("file"), F.lit(":"), F.col("line_no").cast("string")))
-    )
-    return lines.where(checked).select(P.to_int64(f1).alias("src"), P.to_int64(f2).alias("dst"))
+    require_valid(lines, (F.size(fields) >= 2) & P.is_int64_text(f1) & P.is_int64_text(f2), "edge")
+    return lines.select(P.to_int64(f1).alias("src"), P.to_int64(f2).alias("dst"))
 
 
 # ---------------------------------------------------------------- adjacency
@@ -155,11 +160,8 @@ def strict_adjacency(lines: DataFrame) -> DataFrame:
     sign and ASCII digits within 64 bits (no spaces, no carriage return).
     """
     fields = P.drop_trailing_empty(F.col("line"))
-    ok = (F.size(fields) >= 1) & F.forall(fields, P.is_int64_text)
-    checked = F.when(ok, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("invalid adjacency line "), F.col("file"), F.lit(":"), F.col("line_no").cast("string")))
-    )
-    return lines.where(checked).select("file", "line_no", *_adjacency_row(fields, F.lit(True)))
+    require_valid(lines, (F.size(fields) >= 1) & F.forall(fields, P.is_int64_text), "adjacency")
+    return lines.select("file", "line_no", *_adjacency_row(fields, F.lit(True)))
 
 
 # ---------------------------------------------------------------- matrices
@@ -204,11 +206,8 @@ def strict_matrix(lines: DataFrame) -> DataFrame:
     """(i, j, v) of every 'i,j,v[,...]' line; any other line fails the job."""
     fields = P.split_fields(F.col("line"))
     i, j, v = P.to_int64(P.field(fields, 0)), P.to_int64(P.field(fields, 1)), P.to_finite_double(P.field(fields, 2))
-    ok = F.coalesce((F.size(fields) >= 3) & i.isNotNull() & j.isNotNull() & v.isNotNull(), F.lit(False))
-    checked = F.when(ok, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("invalid matrix line "), F.col("file"), F.lit(":"), F.col("line_no").cast("string")))
-    )
-    return lines.where(checked).select(i.alias("i"), j.alias("j"), v.alias("v"))
+    require_valid(lines, (F.size(fields) >= 3) & i.isNotNull() & j.isNotNull() & v.isNotNull(), "matrix")
+    return lines.select(i.alias("i"), j.alias("j"), v.alias("v"))
 
 
 # ---------------------------------------------------------------- points
@@ -247,12 +246,9 @@ def strict_points(lines: DataFrame) -> DataFrame:
     """(file, line_no, x, y) of every 'x,y[,...]' line; any other line fails the job."""
     fields = P.split_fields(F.col("line"))
     x, y = P.to_finite_double(P.field(fields, 0)), P.to_finite_double(P.field(fields, 1))
-    ok = F.coalesce((F.size(fields) >= 2) & x.isNotNull() & y.isNotNull(), F.lit(False))
-    checked = F.when(ok, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("invalid point line "), F.col("file"), F.lit(":"), F.col("line_no").cast("string")))
-    )
+    require_valid(lines, (F.size(fields) >= 2) & x.isNotNull() & y.isNotNull(), "point")
     keep = [c for c in lines.columns if c not in ("line", "dataset")]
-    return lines.where(checked).select(*keep, x.alias("x"), y.alias("y"))
+    return lines.select(*keep, x.alias("x"), y.alias("y"))
 
 
 def strict_centroids(lines: DataFrame) -> DataFrame:
