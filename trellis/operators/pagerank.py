@@ -35,20 +35,23 @@ def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
     if n == 0:
         return spark.createDataFrame([], "id BIGINT, rank DOUBLE")
     salted = salt_edges(weighted, weight="weight")
+    # One zero row per vertex joins the contributions in a single aggregation,
+    # so vertices without in-edges keep a row and no join back is needed.
+    zero = vertices.select("id", F.lit(0.0).alias("c"), "has_out")
     try:
         ranks = vertices.withColumn("rank", F.lit(1.0 / n))
         for _ in range(rounds):
             dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-            contrib = (
-                salted.join(ranks.where("has_out").select("id", "rank"))
-                .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("weight")).alias("c"))
+            contrib = salted.join(ranks.where("has_out").select("id", "rank")).select(
+                F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("c"), F.lit(False).alias("has_out")
             )
+            summed = contrib.unionByName(zero).groupBy("id").agg(F.sum("c").alias("c"), F.max("has_out").alias("has_out"))
             ranks = checkpoint(
                 name="pagerank-ranks",
-                df=ranks.select("id", "has_out").join(contrib, "id", "left").select(
+                df=summed.select(
                     "id", "has_out",
-                    (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
-                )
+                    (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("c") + dangling / F.lit(n))).alias("rank"),
+                ),
             )
         return ranks.select("id", "rank")
     finally:
