@@ -127,14 +127,16 @@ def dedup_edges(edges: DataFrame) -> DataFrame:
 def graph_summary(edges: DataFrame) -> DataFrame:
     """One row: rows, null ends, edges, distinct edges, self-loops, repeats, sources, vertices, max out-degree.
 
-    The table is reduced step by step: distinct rows with their counts,
-    then distinct (src, dst) pairs, then sources.  Each step groups the
-    smaller output of the one before, and the figures are read from the
-    smallest frame that holds them.
+    The table is reduced once to distinct rows with their counts and once
+    more to distinct (src, dst) pairs; both reductions are staged below the
+    checkpoint folder, and every figure is then a small aggregate over one
+    of them.  The raw table is shuffled once, however many figures there are.
     """
+    from trellis.sources.stages import checkpoint
+
     spark = edges.sparkSession
-    rows = edges.groupBy("src", "dst", "added_at").agg(F.count("*").alias("n"))
-    pairs = rows.groupBy("src", "dst").agg(F.sum("n").alias("n"))
+    rows = checkpoint(edges.groupBy("src", "dst", "added_at").agg(F.count("*").alias("n")), "summary-rows")
+    pairs = checkpoint(rows.groupBy("src", "dst").agg(F.sum("n").alias("n")), "summary-pairs")
     both = F.col("src").isNotNull() & F.col("dst").isNotNull()
     degrees = (
         pairs.where(F.col("src").isNotNull())
