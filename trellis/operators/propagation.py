@@ -82,8 +82,8 @@ def checked_adjacency(adj: DataFrame) -> DataFrame:
 
 
 def graph_edges(adj: DataFrame, declared_targets_only: bool = False) -> DataFrame:
-    """Distinct (src, dst) pairs of an adjacency frame (repeats cannot change a reach)."""
-    edges = adjacency_to_edges(adj).distinct()
+    """(src, dst) pairs of an adjacency frame; repeats are dropped later, in the edge layout."""
+    edges = adjacency_to_edges(adj)
     if declared_targets_only:
         declared = adj.select(F.col("id").alias("dst")).distinct()
         edges = edges.join(declared, "dst", "left_semi")
@@ -145,7 +145,7 @@ def spread_labels(
         commits.commit(start, stage_dir, _round(0))
         done = 0
     owned = not isinstance(edges, SaltedEdges)
-    salted = salt_edges(edges) if owned else edges
+    salted = salt_edges(edges, dedupe=True) if owned else edges
     try:
         r = done
         frontier = read_round(spark, stage_dir, r)

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 class SaltedEdges:
     """Edges (src, dst[, weight][, salt]) laid out for joins on ``src``, plus the hot source ids.
 
-    Without hot sources the edges are hash-partitioned by ``src`` alone;
-    otherwise by (src, salt).
+    The edges are hash-partitioned by (src, salt), or by ``src`` alone when
+    no source is hot.
     """
 
     edges: DataFrame
@@ -49,34 +49,44 @@ class SaltedEdges:
         self.edges.unpersist()
 
 
-def salt_edges(edges: DataFrame, weight: str | None = None, max_hot: int = 1000, max_salts: int = 64) -> SaltedEdges:
+def salt_edges(edges: DataFrame, weight: str | None = None, dedupe: bool = False,
+               max_hot: int = 1000, max_salts: int = 64) -> SaltedEdges:
     """Lay out ``edges`` (src, dst[, weight]) for repeated joins on ``src``.
 
-    The edges are hash-partitioned by source and persisted (memory, spilling
-    to disk; lost blocks are recomputed from the lineage), so each later
-    join shuffles only the other, smaller side.  One aggregate over the
-    persisted edges finds the largest source; only when it exceeds the hot
-    threshold are the hot sources listed and their edges re-laid by
-    (src, salt).
+    Rows per source are counted first with a map-side partial aggregate,
+    which no hub can skew, and the sources above the hot threshold are
+    listed.  The edges are then laid out once, hash-partitioned by
+    (src, salt) (by ``src`` alone when nothing is hot), and persisted (memory, spilling to disk; lost blocks are
+    recomputed from the lineage), so each later join shuffles only the
+    other, smaller side.  With ``dedupe`` repeated (src, dst) pairs are
+    dropped inside that layout: the salt is a function of the pair, so
+    grouping on (src, salt, dst), or (src, dst), needs no further shuffle.
     """
     spark = edges.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = ["src", "dst"] + ([weight] if weight else [])
-    base = edges.select(*cols).repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    counts = base.groupBy("src").agg(F.count("*").alias("n"))
+    edges = edges.select(*cols)
+    counts = edges.groupBy("src").agg(F.count("*").alias("n"))
     stats = counts.agg(F.sum("n").alias("total"), F.max("n").alias("largest")).first()
     total, largest = int(stats["total"] or 0), int(stats["largest"] or 0)
     threshold = max(1, total // (4 * partitions))
-    if largest <= threshold:
-        return SaltedEdges(base, [], 1, partitions)
-    top = counts.where(F.col("n") > threshold).orderBy(F.desc("n")).limit(max_hot).collect()
-    salts = max(2, min(max_salts, math.ceil(largest / threshold)))
-    hot = [int(r["src"]) for r in top]
-    salted = (
-        base.withColumn("salt", F.when(F.col("src").isin(hot), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-        .repartition(partitions, "src", "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    salted.count()
-    base.unpersist()
-    return SaltedEdges(salted, hot, salts, partitions)
+    hot: list[int] = []
+    salts = 1
+    if largest > threshold:
+        top = counts.where(F.col("n") > threshold).orderBy(F.desc("n")).limit(max_hot).collect()
+        hot = [int(r["src"]) for r in top]
+        salts = max(2, min(max_salts, math.ceil(largest / threshold)))
+    if hot:
+        salt = F.when(F.col("src").isin(hot), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0))
+        laid_out = edges.withColumn("salt", salt.cast("int")).repartition(partitions, "src", "salt")
+        keys = ["src", "salt", "dst"]
+    else:
+        laid_out = edges.repartition(partitions, "src")
+        keys = ["src", "dst"]
+    if dedupe:
+        laid_out = laid_out.dropDuplicates(keys)
+    laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
+    # Materialise now: a persisted plan reports its partitioning only once it
+    # has run, and joins can reuse the layout only when that is known.
+    laid_out.count()
+    return SaltedEdges(laid_out, hot, salts, partitions)

@@ -56,7 +56,7 @@ def label_state(adj: DataFrame, rounds: int | None = 6, per_file: int = 5, stage
 
 def edge_end_state(edges: DataFrame, seed_ids: DataFrame, rounds: int | None = 6, stage_dir: str | None = None) -> DataFrame:
     """(id, label, depth) of every edge end; seeds that are not edge ends are ignored."""
-    pairs = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
+    pairs = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
     vertices = G.edge_ends(pairs)
     seeds = seed_ids.select("id").distinct().join(vertices, "id", "left_semi")
     labelled = G.spread_labels(seeds, pairs, rounds, stage_dir)
