@@ -104,3 +104,18 @@ def test_profile(spark):
     df = lines_frame(spark, ["1,2", "", "3,4,5", " "])
     r = L.profile_lines(df).collect()[0]
     assert (r["lines"], r["blank_lines"], r["max_chars"], r["min_fields"], r["max_fields"]) == (4, 2, 5, 1, 3)
+
+
+def test_read_lines_across_many_splits(spark, scratch):
+    # One file cut into many small splits: numbering must still follow the file.
+    texts = [f"{i},{i * 7}" for i in range(1, 2001)]
+    spark.createDataFrame([(t,) for t in texts], "value STRING").coalesce(1).write.text(f"{scratch}/big")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        frame = L.read_lines(spark, f"{scratch}/big")
+        assert frame.rdd.getNumPartitions() > 5
+        got = sorted((r["line_no"], r["line"]) for r in frame.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i, t) for i, t in enumerate(texts, 1)]
