@@ -145,6 +145,8 @@ def test_resume_from_saved_round(spark, scratch):
     resumed = rows(P.bfs_state(adj, rounds=8, seeds=1, stage_dir=stage))
     assert resumed == rows(P.bfs_state(adj, rounds=8, seeds=1))
     assert resumed == rows(P.bfs_state(adj, rounds=8, seeds=1, stage_dir=stage))
+    # A stage that holds more rounds than asked for gives the shorter run's state.
+    assert rows(P.bfs_state(adj, rounds=2, seeds=1, stage_dir=stage)) == rows(P.bfs_state(adj, rounds=2, seeds=1))
 
 
 def test_hub_salting_matches_plain_join(spark):

@@ -147,7 +147,7 @@ def spread_labels(
     owned = not isinstance(edges, SaltedEdges)
     salted = salt_edges(edges, dedupe=True) if owned else edges
     try:
-        r = done
+        r = done if max_rounds is None else min(done, max_rounds)
         frontier = read_round(spark, stage_dir, r)
         while (max_rounds is None or r < max_rounds) and not frontier.isEmpty():
             senders = sender_filter(frontier) if sender_filter else frontier
