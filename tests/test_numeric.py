@@ -101,3 +101,17 @@ def test_pagerank_matches_power_iteration(spark):
     for v in ids:
         assert got[v] == pytest.approx(r[index[v]], rel=1e-9)
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
+
+
+def test_hot_inner_index_is_split(spark):
+    # Inner index 0 holds most of M's entries, as a hub column would.
+    m = [("M", i, 0, float(i % 5 - 2)) for i in range(300)] + [("M", i, 1 + i % 3, 1.0) for i in range(30)]
+    n = [("N", 0, j, float(j + 1)) for j in range(4)] + [("N", k, 9, 2.0) for k in range(1, 4)]
+    e = spark.createDataFrame(m + n, "matrix STRING, i BIGINT, j BIGINT, v DOUBLE")
+    from trellis.operators.skew import hot_keys
+
+    left = M.factor(e, "M").selectExpr("i", "j AS k", "v AS a")
+    assert hot_keys(left, "k")[0] == [0]
+    split = rows(M.sum_cells(M.partial_products(M.factor(e, "M"), M.factor(e, "N"))))
+    plain = rows(M.sum_cells(M.partial_products(M.factor(e, "M"), M.factor(e, "N"), split_hot=False)))
+    assert split == plain and len(split) > 0

@@ -90,3 +90,20 @@ def salt_edges(edges: DataFrame, weight: str | None = None, dedupe: bool = False
     # has run, and joins can reuse the layout only when that is known.
     laid_out.count()
     return SaltedEdges(laid_out, hot, salts, partitions)
+
+
+def hot_keys(frame: DataFrame, key: str, max_hot: int = 1000, max_salts: int = 64) -> tuple[list, int]:
+    """Values of ``key`` holding more than rows / (4 x partitions) rows, and a salt count for them.
+
+    The rows per key are counted with a map-side partial aggregate, so a hot
+    key cannot skew the count itself; at most ``max_hot`` keys come back.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = frame.groupBy(key).agg(F.count("*").alias("n"))
+    stats = counts.agg(F.sum("n").alias("total"), F.max("n").alias("largest")).first()
+    total, largest = int(stats["total"] or 0), int(stats["largest"] or 0)
+    threshold = max(1, total // (4 * partitions))
+    if largest <= threshold:
+        return [], 1
+    top = counts.where(F.col("n") > threshold).orderBy(F.desc("n")).limit(max_hot).collect()
+    return [r[key] for r in top], max(2, min(max_salts, math.ceil(largest / threshold)))
