@@ -78,8 +78,18 @@ def undeclared_targets(adj: DataFrame) -> DataFrame:
     popular target is one row before it meets the declared ids.
     """
     refs = adjacency_to_edges(adj).groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("refs"))
-    declared = adj.select("id").distinct()
-    return refs.join(declared, "id", "left_anti")
+    return _without_declared(refs, adj.select("id").distinct())
+
+
+def _without_declared(counted: DataFrame, declared: DataFrame) -> DataFrame:
+    """Rows of ``counted`` whose id is not declared.
+
+    Written as a left join and a null test rather than an anti-join, which
+    the optimizer would move below the aggregate that built ``counted`` and
+    so shuffle every raw entry of a popular id to one task.
+    """
+    marked = declared.select("id", F.lit(True).alias("_declared"))
+    return counted.join(marked, "id", "left").where(F.col("_declared").isNull()).drop("_declared")
 
 
 def quality_report(adj: DataFrame) -> DataFrame:
@@ -107,7 +117,7 @@ def quality_report(adj: DataFrame) -> DataFrame:
         .groupBy("file", "id").agg(F.count("*").alias("n"))
     )
     undeclared = (
-        entries.join(per_id.select("id"), "id", "left_anti")
+        _without_declared(entries, per_id.select("id"))
         .groupBy("file").agg(F.sum("n").alias("undeclared_entries"))
     )
     return line_stats.join(undeclared, "file", "left").select(
