@@ -48,3 +48,11 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     stream.close()
     return str(text)
 
+
+def write_bytes(spark: SparkSession, path: str, data: bytes, piece: int = 1 << 22) -> None:
+    """Create a file at ``path``, which must not exist yet, with ``data``."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, False)
+    for start in range(0, len(data), piece):
+        out.write(bytearray(data[start : start + piece]))
+    out.close()
