@@ -36,6 +36,8 @@ HASHES = BANDS * BAND_ROWS
 BATCH = 32
 #: Members of one bucket that are compared in one go.
 BLOCK = 2048
+#: Partners in each bucket that a member outside the main component tries before all others.
+LIKELIEST = 2
 _FACTORS = (np.random.default_rng(20).integers(0, 2**31, HASHES, np.uint32) << np.uint32(1)) | np.uint32(1)
 
 
@@ -128,9 +130,18 @@ def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     pairs = checkpoint(pairs.select("a", "b").distinct(), "near-pairs")
     ids = checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-ids")
     sets = checkpoint(_sets(docs, ids, width), "near-sets")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for one, other in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
+                one, other = one.values.to_numpy(), other.values.to_numpy()
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                linked.append(common * 100 >= (len(one) + len(other) - common) * percent)
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    common = both.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("common"), (F.size("set_a") + F.size("set_b")).alias("total"))
-    return common.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
+    return both.select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
 
 
 def _with_centres(members: DataFrame, signed: DataFrame, bounds: list[int]) -> DataFrame:
@@ -151,12 +162,15 @@ def _with_centres(members: DataFrame, signed: DataFrame, bounds: list[int]) -> D
     return likely.withColumn("place", best).where("place = 1").select("a", "b")
 
 
-def _across(members: DataFrame, signed: DataFrame, links: DataFrame, bounds: list[int]) -> DataFrame:
-    """Plausible pairs (a, b, equal) of bucket members that ``links`` leaves in different components."""
+def _across(members: DataFrame, signed: DataFrame, links: DataFrame, bounds: list[int], likeliest: int | None = None) -> DataFrame:
+    """Plausible pairs (a, b) of bucket members that ``links`` leaves in different components.
+
+    With ``likeliest``, only so many partners of each member and bucket.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[np.ndarray] = [np.empty((3, 0), np.int64)]
+            out: list[np.ndarray] = [np.empty((2, 0), np.int64)]
             for band, cell in zip(batch.column("band").to_pylist(), batch.column("cell"), strict=True):
                 cell = cell.values
                 ids, component = cell.field("id").to_numpy(), cell.field("component").to_numpy()
@@ -169,10 +183,10 @@ def _across(members: DataFrame, signed: DataFrame, links: DataFrame, bounds: lis
                     # A pair counts in the first band it shares only.
                     shared = (sigs[hits] == sigs[one]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
                     first = shared.argmax(axis=1) == band
-                    hits, equal = hits[first], equal[first]
-                    out.append(np.stack([np.full(len(hits), ids[one]), ids[hits], equal]))
+                    hits = hits[first][np.argsort(-equal[first], kind="stable")[:likeliest]]
+                    out.append(np.stack([np.full(len(hits), ids[one]), ids[hits]]))
             found = np.concatenate(out, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["a", "b", "equal"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["a", "b"])
 
     components = connected_components(links, "a", "b").withColumnRenamed("id", "member")
     placed = members.join(components, F.col("id") == F.col("member"), "left").select("band", "key", "id", F.coalesce("component", "id").alias("component"))
@@ -194,7 +208,7 @@ def _across(members: DataFrame, signed: DataFrame, links: DataFrame, bounds: lis
         .groupBy("band", "key", "i", "j")
         .agg(F.collect_list(F.struct("id", "component", "side", "signature")).alias("cell"))
     )
-    return cells.select("band", "cell").mapInArrow(run, "a long, b long, equal long")
+    return cells.select("band", "cell").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-5) -> DataFrame:
@@ -219,10 +233,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     members = checkpoint(banded.join(shared, ["band", "key"]), "near-members")
 
     links = checkpoint(_confirm(_with_centres(members, classes, bounds), docs, width, percent), "near-links")
-    per_partner = Window.partitionBy("a").orderBy(F.desc("equal"), "b")
-    likeliest = _across(members, classes, links, bounds).withColumn("place", F.row_number().over(per_partner)).where("place <= 4")
-    links = checkpoint(links.unionByName(_confirm(likeliest, docs, width, percent)), "near-links")
-    links = checkpoint(links.unionByName(_confirm(_across(members, classes, links, bounds), docs, width, percent)), "near-links")
+    for likeliest in (LIKELIEST, None):
+        more = _across(members, classes, links, bounds, likeliest)
+        links = checkpoint(links.unionByName(_confirm(more, docs, width, percent)), "near-links")
 
     components = connected_components(links, "a", "b")
     reached = classes.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
