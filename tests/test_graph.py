@@ -100,7 +100,7 @@ def test_partitioners_tell_apart(spark):
     labelled = G.spread_labels(seeds, G.graph_edges(adj), 8)
     bfs = G.assignments(adj.select("id"), labelled)
     assert rows(G.partition_sizes(bfs, None)) == [(1, 2), (2, 4), (7, 1)]
-    labelled = G.spread_labels(seeds, G.graph_edges(adj, True), 6, sender_filter=G.block_label(0))
+    labelled = G.spread_labels(seeds, G.graph_edges(adj), 6, sender_filter=G.block_label(0))
     e7 = G.assignments(adj.select("id"), labelled, keep_unlisted=False)
     assert rows(G.partition_sizes(e7)) == [(-1, 2), (1, 2), (2, 3), (7, 1)]
     e8 = P.edge_end_state(G.graph_edges(adj), seeds, 6)
@@ -110,7 +110,7 @@ def test_partitioners_tell_apart(spark):
 def test_seed_zero(spark):
     adj = adjacency(spark, ["0,1", "1"])
     seeds = spark.createDataFrame([(0,)], "id BIGINT")
-    e7 = G.assignments(adj.select("id"), G.spread_labels(seeds, G.graph_edges(adj, True), 6, sender_filter=G.block_label(0)), False)
+    e7 = G.assignments(adj.select("id"), G.spread_labels(seeds, G.graph_edges(adj), 6, sender_filter=G.block_label(0)), False)
     assert rows(G.partition_sizes(e7)) == [(-1, 1), (0, 1)]
     e8 = P.edge_end_state(G.graph_edges(adj), seeds, 6)
     assert rows(G.partition_sizes(e8)) == [(0, 2)]
@@ -125,7 +125,7 @@ def test_round_limit_on_chain(spark):
     seeds = spark.createDataFrame([(1,)], "id BIGINT")
     bfs = G.assignments(adj.select("id"), G.spread_labels(seeds, G.graph_edges(adj), 8))
     assert rows(G.partition_sizes(bfs, None)) == [(1, 9)]
-    e7 = G.assignments(adj.select("id"), G.spread_labels(seeds, G.graph_edges(adj, True), 6), False)
+    e7 = G.assignments(adj.select("id"), G.spread_labels(seeds, G.graph_edges(adj), 6), False)
     assert rows(G.partition_sizes(e7)) == [(-1, 5), (1, 7)]
     full = G.assignments(adj.select("id"), G.spread_labels(seeds, G.graph_edges(adj), None))
     assert rows(G.partition_sizes(full, None)) == [(1, 12)]
@@ -157,7 +157,8 @@ def test_hub_salting_matches_plain_join(spark):
 
     salted = salt_edges(e)
     try:
-        assert salted.salts > 1 and salted.hot == [1]
+        ((key, parts),) = salted.splits.collect()
+        assert key == 1 and parts > 1
         frontier = spark.createDataFrame([(1, 7), (5, 9)], "id BIGINT, label BIGINT")
         got = rows(salted.join(frontier).select("dst", "label"))
     finally:

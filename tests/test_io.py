@@ -7,6 +7,7 @@ from tests.conftest import rows
 from trellis.plans import catalog as CP
 from trellis.plans import degrees as DP
 from trellis.plans import matrices as MP
+from trellis.sources import storage
 from trellis.sources import catalog as C
 from trellis.sources import delimited as W
 from trellis.sources.tables import EDGES
@@ -54,10 +55,11 @@ def test_matrix_files_job_and_resume(spark, scratch):
     write_text(spark, f"{scratch}/n", ["0,0,1", "1,0,3", "0,1,4"])
     out = MP.run_matrix_product_files(spark, f"{scratch}/m", f"{scratch}/n", f"{scratch}/stage", f"{scratch}/prod")
     assert rows(out) == [(0, 0, 32.0), (0, 1, 8.0), (1, 0, -1.5), (1, 1, -6.0)]
-    # A complete stage is reused: the finishing step does not read M or N again.
-    empty = spark.createDataFrame([], "i BIGINT, j BIGINT, v DOUBLE")
-    again = MP.finish_product(spark, empty, empty, f"{scratch}/stage")
-    assert rows(again) == rows(out)
+    # A complete stage of the same matrices is reused: no second one is written.
+    m, n = (spark.createDataFrame(c, "i BIGINT, j BIGINT, v DOUBLE") for c in ([(0, 0, 2.0), (0, 1, 10.0), (1, 0, -1.5)], [(0, 0, 1.0), (1, 0, 3.0), (0, 1, 4.0)]))
+    before = storage.list_children(spark, f"{scratch}/stage")
+    assert rows(MP.finish_product(spark, m, n, f"{scratch}/stage")) == rows(out)
+    assert storage.list_children(spark, f"{scratch}/stage") == before
 
 
 def test_catalog_histogram_job(spark):

@@ -103,15 +103,19 @@ def test_pagerank_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
 
 
-def test_hot_inner_index_is_split(spark):
-    # Inner index 0 holds most of M's entries, as a hub column would.
-    m = [("M", i, 0, float(i % 5 - 2)) for i in range(300)] + [("M", i, 1 + i % 3, 1.0) for i in range(30)]
-    n = [("N", 0, j, float(j + 1)) for j in range(4)] + [("N", k, 9, 2.0) for k in range(1, 4)]
+@pytest.mark.parametrize("hubs", ["M", "N", "MN"])
+def test_hot_inner_index_is_split(spark, hubs):
+    # Inner index 0 holds most entries of M, of N or of both, as a hub would.
+    m = [("M", i, 0, float(i % 5 - 2)) for i in range(300 if "M" in hubs else 2)] + [("M", i, 1 + i % 40, 1.0) for i in range(80)]
+    n = [("N", 0, j, float(j + 1)) for j in range(200 if "N" in hubs else 2)] + [("N", k, 9, 2.0) for k in range(1, 41)]
     e = spark.createDataFrame(m + n, "matrix STRING, i BIGINT, j BIGINT, v DOUBLE")
-    from trellis.operators.skew import hot_keys
-
-    left = M.factor(e, "M").selectExpr("i", "j AS k", "v AS a")
-    assert hot_keys(left, "k")[0] == [0]
-    split = rows(M.sum_cells(M.partial_products(M.factor(e, "M"), M.factor(e, "N"))))
-    plain = rows(M.sum_cells(M.partial_products(M.factor(e, "M"), M.factor(e, "N"), split_hot=False)))
-    assert split == plain and len(split) > 0
+    from trellis.operators.skew import split_keys
+
+    assert [r.key for r in split_keys(M.factor(e, "M"), "j").collect()] == [0] * ("M" in hubs)
+    assert [r.key for r in split_keys(M.factor(e, "N"), "i").collect()] == [0] * ("N" in hubs)
+    expected = {}
+    for _, i, k, a in m:
+        for _, k2, j, b in n:
+            if k == k2:
+                expected[i, j] = expected.get((i, j), 0.0) + a * b
+    assert {(r.i, r.j): r.v for r in M.multiply(M.factor(e, "M"), M.factor(e, "N")).collect()} == pytest.approx(expected)

@@ -25,31 +25,29 @@ def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
         edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         .groupBy("src", "dst").agg(F.count("*").cast("double").alias("w"))
     )
-    out_weight = pairs.groupBy("src").agg(F.sum("w").alias("out"))
-    weighted = pairs.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("weight"))
-    vertices = edge_ends(pairs).join(
-        out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left"
-    ).select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    vertices = checkpoint(vertices, "pagerank-vertices")
+    pairs = checkpoint(pairs, "pagerank-pairs")
+    # Each vertex keeps its out-weight, so the edges need no look-up of their own.
+    out_weight = pairs.groupBy(F.col("src").alias("id")).agg(F.sum("w").alias("out"))
+    vertices = checkpoint(edge_ends(pairs).join(out_weight, "id", "left"), "pagerank-vertices")
     n = vertices.count()
     if n == 0:
         return spark.createDataFrame([], "id BIGINT, rank DOUBLE")
-    salted = salt_edges(weighted, weight="weight")
+    salted = salt_edges(pairs, weight="w")
     # One zero row per vertex joins the contributions in a single aggregation,
     # so vertices without in-edges keep a row and no join back is needed.
-    zero = vertices.select("id", F.lit(0.0).alias("c"), "has_out")
+    zero = vertices.select("id", F.lit(0.0).alias("c"), "out")
     try:
         ranks = vertices.withColumn("rank", F.lit(1.0 / n))
         for _ in range(rounds):
-            dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-            contrib = salted.join(ranks.where("has_out").select("id", "rank")).select(
-                F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("c"), F.lit(False).alias("has_out")
+            dangling = ranks.where("out is null").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+            contrib = salted.join(ranks.where("out is not null").select("id", (F.col("rank") / F.col("out")).alias("sent"))).select(
+                F.col("dst").alias("id"), (F.col("sent") * F.col("w")).alias("c"), F.lit(None).cast("double").alias("out")
             )
-            summed = contrib.unionByName(zero).groupBy("id").agg(F.sum("c").alias("c"), F.max("has_out").alias("has_out"))
+            summed = contrib.unionByName(zero).groupBy("id").agg(F.sum("c").alias("c"), F.max("out").alias("out"))
             ranks = checkpoint(
                 name="pagerank-ranks",
                 df=summed.select(
-                    "id", "has_out",
+                    "id", "out",
                     (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("c") + dangling / F.lit(n))).alias("rank"),
                 ),
             )

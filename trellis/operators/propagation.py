@@ -56,7 +56,7 @@ def smallest_ids(vertices: DataFrame, n: int = 10) -> DataFrame:
 def initial_labels(vertices: DataFrame, seeds: DataFrame) -> DataFrame:
     """(id, label, depth): a seed owns itself at depth 0, every other vertex is unassigned."""
     marked = vertices.select("id").distinct().join(
-        F.broadcast(seeds.select("id").distinct().withColumn("_seed", F.lit(True))), "id", "left"
+        seeds.select("id").distinct().withColumn("_seed", F.lit(True)), "id", "left"
     )
     return marked.select(
         "id",
@@ -81,13 +81,14 @@ def checked_adjacency(adj: DataFrame) -> DataFrame:
     )
 
 
-def graph_edges(adj: DataFrame, declared_targets_only: bool = False) -> DataFrame:
+def graph_edges(adj: DataFrame) -> DataFrame:
     """(src, dst) pairs of an adjacency frame; repeats are dropped later, in the edge layout."""
-    edges = adjacency_to_edges(adj)
-    if declared_targets_only:
-        declared = adj.select(F.col("id").alias("dst")).distinct()
-        edges = edges.join(declared, "dst", "left_semi")
-    return edges
+    return adjacency_to_edges(adj)
+
+
+def assign_components(vertices: DataFrame, components: DataFrame) -> DataFrame:
+    """(id, component) for every vertex; one without a link is its own component."""
+    return vertices.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def edge_ends(edges: DataFrame) -> DataFrame:
@@ -133,9 +134,13 @@ def spread_labels(
     ``sender_filter`` removes frontier rows that may not send (such as a
     seed whose label is 0).  With ``max_rounds=None`` the run goes on until
     a round labels no new vertex.  Rounds already committed in
-    ``stage_dir`` are read back, not recomputed.
+    ``stage_dir`` are read back, not recomputed; a folder that holds the
+    rounds of other seeds or edges is an error.
     """
     spark = seeds.sparkSession
+    if stage_dir:
+        laid_out = edges.edges if isinstance(edges, SaltedEdges) else edges
+        commits.claim(spark, stage_dir, commits.fingerprint(seeds.select("id").distinct()) + commits.fingerprint(laid_out.select("src", "dst")))
     stage_dir = stage_dir or work_dir(spark, "labels")
     done = completed_rounds(spark, stage_dir) if resume else -1
     if done < 0:

@@ -1,109 +1,82 @@
-"""Skew handling for joins keyed by a vertex id.
-
-A hub source can hold a large share of all edges.  Joined on the source
-id, every one of its edges would land in one task, round after round.
-Instead, the edges of hot sources are spread over ``salts`` sub-keys by a
-hash of the target, and the other side of the join repeats each hot id
-once per sub-key.  The hot set is found by counting, and only sources
-above ``rows / (4 * partitions)`` qualify, so at most ``4 * partitions``
-ids (and never more than ``max_hot``) are embedded in the plan as an
-``IN`` list: its size is bounded by construction, not by the data.
+"""Skew handling for joins on a key that can hold a large share of all rows.
+
+Joined on the key alone, every row of a hub would land in one task.  Each key
+above ``rows / (4 x partitions)`` rows is therefore split into as many
+sub-keys as its count asks for: its rows spread over them by a hash, and the
+other side of the join repeats the key once per sub-key.  At most ``4 x
+partitions`` keys can lie above that threshold, so the table of them is small
+enough to broadcast whatever the data.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-@dataclass
-class SaltedEdges:
-    """Edges (src, dst[, weight][, salt]) laid out for joins on ``src``, plus the hot source ids.
+def split_keys(frame: DataFrame, key: str) -> DataFrame:
+    """(key, parts) for the keys of ``frame`` that must be split.
 
-    The edges are hash-partitioned by (src, salt), or by ``src`` alone when
-    no source is hot.
+    Rows per key are counted with a map-side partial aggregate, which no hub
+    can skew.
     """
+    spark = frame.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = frame.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("n"))
+    threshold = max(1, int(counts.agg(F.sum("n")).first()[0] or 0) // (4 * partitions))
+    hot = counts.where(F.col("n") > threshold).select("key", F.ceil(F.col("n") / threshold).cast("int").alias("parts")).collect()
+    return spark.createDataFrame([tuple(r) for r in hot], "key BIGINT, parts INT")
 
-    edges: DataFrame
-    hot: list[int]
-    salts: int
-    partitions: int
 
-    def expand(self, frame: DataFrame, key: str = "id") -> DataFrame:
-        """Add ``salt`` to ``frame``: one row per sub-key for hot ids, salt 0 otherwise."""
-        salts = F.when(F.col(key).isin(self.hot), F.sequence(F.lit(0), F.lit(self.salts - 1))).otherwise(F.array(F.lit(0)))
-        return frame.withColumn("salt", F.explode(salts))
+def spread(frame: DataFrame, key: str, by: str, splits: DataFrame, name: str = "salt") -> DataFrame:
+    """Add ``name``: the sub-key that a row of a split key falls into by a hash of ``by``, else 0."""
+    parts = F.broadcast(splits.toDF("_key", "_parts"))
+    salt = F.pmod(F.xxhash64(by), F.coalesce("_parts", F.lit(1))).cast("int")
+    return frame.join(parts, frame[key] == F.col("_key"), "left").withColumn(name, salt).drop("_key", "_parts")
+
+
+def repeat(frame: DataFrame, key: str, splits: DataFrame, name: str = "salt") -> DataFrame:
+    """Add ``name``: every sub-key of a row's key, one row each."""
+    parts = F.broadcast(splits.toDF("_key", "_parts"))
+    salts: Column = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    return frame.join(parts, frame[key] == F.col("_key"), "left").withColumn(name, salts).drop("_key", "_parts")
+
+
+@dataclass
+class SaltedEdges:
+    """Edges (src, dst[, weight], salt) hash-partitioned by (src, salt), and the split source ids."""
+
+    edges: DataFrame
+    splits: DataFrame
 
     def join(self, frame: DataFrame, key: str = "id") -> DataFrame:
         """Inner join ``frame`` to the edges on ``frame[key] == src``."""
-        if not self.hot:
-            return frame.withColumnRenamed(key, "src").join(self.edges, "src")
-        side = self.expand(frame, key).withColumnRenamed(key, "src")
-        return side.join(self.edges, ["src", "salt"]).drop("salt")
+        return repeat(frame, key, self.splits).withColumnRenamed(key, "src").join(self.edges, ["src", "salt"]).drop("salt")
 
     def release(self) -> None:
         self.edges.unpersist()
 
 
-def salt_edges(edges: DataFrame, weight: str | None = None, dedupe: bool = False,
-               max_hot: int = 1000, max_salts: int = 64) -> SaltedEdges:
+def salt_edges(edges: DataFrame, weight: str | None = None, dedupe: bool = False) -> SaltedEdges:
     """Lay out ``edges`` (src, dst[, weight]) for repeated joins on ``src``.
 
-    Rows per source are counted first with a map-side partial aggregate,
-    which no hub can skew, and the sources above the hot threshold are
-    listed.  The edges are then laid out once, hash-partitioned by
-    (src, salt) (by ``src`` alone when nothing is hot), and persisted (memory, spilling to disk; lost blocks are
-    recomputed from the lineage), so each later join shuffles only the
-    other, smaller side.  With ``dedupe`` repeated (src, dst) pairs are
-    dropped inside that layout: the salt is a function of the pair, so
-    grouping on (src, salt, dst), or (src, dst), needs no further shuffle.
+    The edges are laid out once, hash-partitioned by (src, salt), and
+    persisted (memory, spilling to disk; lost blocks are recomputed from the
+    lineage), so each later join shuffles only the other, smaller side.  With
+    ``dedupe`` repeated (src, dst) pairs are dropped inside that layout: the
+    salt is a function of the pair, so this needs no further shuffle.
     """
-    spark = edges.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = ["src", "dst"] + ([weight] if weight else [])
-    edges = edges.select(*cols)
-    counts = edges.groupBy("src").agg(F.count("*").alias("n"))
-    stats = counts.agg(F.sum("n").alias("total"), F.max("n").alias("largest")).first()
-    total, largest = int(stats["total"] or 0), int(stats["largest"] or 0)
-    threshold = max(1, total // (4 * partitions))
-    hot: list[int] = []
-    salts = 1
-    if largest > threshold:
-        top = counts.where(F.col("n") > threshold).orderBy(F.desc("n")).limit(max_hot).collect()
-        hot = [int(r["src"]) for r in top]
-        salts = max(2, min(max_salts, math.ceil(largest / threshold)))
-    if hot:
-        salt = F.when(F.col("src").isin(hot), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0))
-        laid_out = edges.withColumn("salt", salt.cast("int")).repartition(partitions, "src", "salt")
-        keys = ["src", "salt", "dst"]
-    else:
-        laid_out = edges.repartition(partitions, "src")
-        keys = ["src", "dst"]
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.select("src", "dst", *([weight] if weight else []))
+    splits = split_keys(edges, "src")
+    laid_out = spread(edges, "src", "dst", splits).repartition(partitions, "src", "salt")
     if dedupe:
-        laid_out = laid_out.dropDuplicates(keys)
+        laid_out = laid_out.dropDuplicates(["src", "salt", "dst"])
     laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
     # Materialise now: a persisted plan reports its partitioning only once it
     # has run, and joins can reuse the layout only when that is known.
     laid_out.count()
-    return SaltedEdges(laid_out, hot, salts, partitions)
-
-
-def hot_keys(frame: DataFrame, key: str, max_hot: int = 1000, max_salts: int = 64) -> tuple[list, int]:
-    """Values of ``key`` holding more than rows / (4 x partitions) rows, and a salt count for them.
-
-    The rows per key are counted with a map-side partial aggregate, so a hot
-    key cannot skew the count itself; at most ``max_hot`` keys come back.
-    """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = frame.groupBy(key).agg(F.count("*").alias("n"))
-    stats = counts.agg(F.sum("n").alias("total"), F.max("n").alias("largest")).first()
-    total, largest = int(stats["total"] or 0), int(stats["largest"] or 0)
-    threshold = max(1, total // (4 * partitions))
-    if largest <= threshold:
-        return [], 1
-    top = counts.where(F.col("n") > threshold).orderBy(F.desc("n")).limit(max_hot).collect()
-    return [r[key] for r in top], max(2, min(max_salts, math.ceil(largest / threshold)))
+    return SaltedEdges(laid_out, splits)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trellis.config import work_dir
 from trellis.sources import lines as L
-from trellis.sources.tables import read_lines_of
+from trellis.sources.tables import read_lines_of, read_table
 
 
 def ingest_edge_lines(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def centroid_lines_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_line_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.profile_lines(read_lines_of(spark, base_dir, ["edges", "adjacency", "matrix_m", "matrix_n", "points", "centroids"]))
+    return L.profile_lines(read_table(spark, base_dir, "source_lines"))
 
 
 # DuckDB statements of the parsers.  RE2 has no \z; '$' there matches only at the very end.

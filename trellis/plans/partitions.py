@@ -21,17 +21,20 @@ from pyspark.sql import functions as F
 
 from trellis.config import table_path, work_dir
 from trellis.operators import propagation as G
+from trellis.operators.adjacency import adjacency_to_edges
+from trellis.operators.components import connected_components
 from trellis.sources.delimited import write_delimited, write_tuples
-from trellis.sources.lines import parse_adjacency_lines, read_lines, strict_adjacency
+from trellis.sources.lines import read_lines, strict_adjacency
+from trellis.sources.stages import checkpoint
 from trellis.sources.tables import ADJACENCY, read_lines_of, read_table
 
 
 def read_graph(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Adjacency rows (id, adjacent, file, line_no) from a stored table or from text lines."""
+    """Adjacency rows (id, adjacent, file, line_no) from a stored table or from text, where a malformed line fails the job."""
     if fmt == "parquet":
         return spark.read.schema(ADJACENCY).parquet(path)
     if fmt == "text":
-        return parse_adjacency_lines(read_lines(spark, path))
+        return strict_adjacency(read_lines(spark, path))
     raise ValueError(f"unknown graph format {fmt!r}")
 
 
@@ -49,8 +52,8 @@ def label_state(adj: DataFrame, rounds: int | None = 6, per_file: int = 5, stage
     """(id, label, depth) of every declared id; edges to undeclared ids dropped; seed 0 never spreads."""
     adj = G.checked_adjacency(adj)
     seed_ids = G.seeds_per_file(adj, per_file).select("id").distinct()
-    edges = G.graph_edges(adj, declared_targets_only=True)
-    labelled = G.spread_labels(seed_ids, edges, rounds, stage_dir, sender_filter=G.block_label(0))
+    # A target without a line has no out-edges, and the assignments leave it out.
+    labelled = G.spread_labels(seed_ids, G.graph_edges(adj), rounds, stage_dir, sender_filter=G.block_label(0))
     return G.assignments(adj.select("id"), labelled, keep_unlisted=False)
 
 
@@ -101,9 +104,7 @@ def run_edge_label_partition(spark: SparkSession, graph_path: str, output_dir: s
 
 def run_label_partition_strict(spark: SparkSession, graph_path: str, output_dir: str, rounds: int = 6) -> DataFrame:
     """Label partition of adjacency text read strictly: one malformed line fails the job."""
-    sizes = G.partition_sizes(label_state(strict_adjacency(read_lines(spark, graph_path)), rounds))
-    write_tuples(sizes, "label", "size", output_dir, order_by=["label"])
-    return sizes
+    return run_label_partition(spark, graph_path, output_dir, rounds, fmt="text")
 
 
 # ---------------------------------------------------------------- queries over stored tables
@@ -129,7 +130,7 @@ def label_offers_one_round(spark: SparkSession, base_dir: str) -> DataFrame:
     """One round from each file's first five lines over the declared vertices."""
     adj = G.checked_adjacency(_adjacency(spark, base_dir))
     seed_ids = G.seeds_per_file(adj, 5).select("id").distinct()
-    labelled = G.spread_labels(seed_ids, G.graph_edges(adj, declared_targets_only=True), 1)
+    labelled = G.spread_labels(seed_ids, G.graph_edges(adj), 1)
     return G.assignments(adj.select("id"), labelled, keep_unlisted=False)
 
 
@@ -155,8 +156,6 @@ def reach_per_round(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def partition_edge_cut(spark: SparkSession, base_dir: str) -> DataFrame:
     adj = _adjacency(spark, base_dir)
-    from trellis.operators.adjacency import adjacency_to_edges
-
     return G.edge_cut(adjacency_to_edges(adj), bfs_state(adj))
 
 
@@ -174,6 +173,39 @@ def label_partition_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.partition_sizes(label_state(strict_adjacency(lines)))
 
 
+def bfs_partition_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Breadth-first partition of the stored adjacency text lines, read strictly."""
+    return G.partition_sizes(bfs_state(strict_adjacency(read_lines_of(spark, base_dir, "adjacency"))), unreached_label=None)
+
+
+def edge_label_partition_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Edge-end partition of the stored adjacency text lines, read strictly."""
+    return G.partition_sizes(edge_label_state(strict_adjacency(read_lines_of(spark, base_dir, "adjacency"))))
+
+
+def partition_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vertices, internal edges and cut edges of every breadth-first partition."""
+    adj = _adjacency(spark, base_dir)
+    state = checkpoint(bfs_state(adj), "balance-state")
+    cut = checkpoint(G.edge_cut(adjacency_to_edges(adj), state), "balance-cut")
+    inside = F.col("from_label") == F.col("to_label")
+    ends = cut.select(F.explode(F.array_distinct(F.array("from_label", "to_label"))).alias("label"), inside.alias("inside"), "edges")
+    edges = ends.groupBy("label").agg(
+        F.sum(F.when(F.col("inside"), F.col("edges")).otherwise(0)).alias("internal"), F.sum(F.when(~F.col("inside"), F.col("edges")).otherwise(0)).alias("cut")
+    )
+    sizes = G.partition_sizes(state, unreached_label=None)
+    zero = F.lit(0)
+    return sizes.join(edges, "label", "left").select(
+        "label", F.col("size").alias("vertices"), F.coalesce("internal", zero).alias("internal_edges"), F.coalesce("cut", zero).alias("cut_edges")
+    )
+
+
+def weakly_connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(id, component) of every vertex named in the link table, component being its smallest reachable id."""
+    links = read_table(spark, base_dir, "links")
+    return G.assign_components(G.edge_ends(links), connected_components(links))
+
+
 def edge_label_partition(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_edge_label_partition(spark, table_path(base_dir, "adjacency"), work_dir(spark, "edge_label_partition"))
 

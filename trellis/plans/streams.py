@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trellis.config import work_dir
+from trellis.config import table_path, work_dir
 from trellis.operators import kmeans as K
 from trellis.sources.tables import CENTROIDS, EDGES, POINTS, SOURCE_LINES, read_table
 from trellis.streaming import jobs as J
@@ -13,8 +13,9 @@ from trellis.streaming.common import file_stream
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
-    """Stream the stored files of table ``name`` under ``base_dir`` (file or folder of parts)."""
-    return file_stream(spark, base_dir, schema, pattern=f"{name}.parquet")
+    """Stream table ``name`` under ``base_dir``, stored as one file or as a folder of part files."""
+    # Spark streams a plain path only if it is a folder; a pattern may name a file or a folder.
+    return file_stream(spark, table_path(base_dir, name).removesuffix("t") + "[t]", schema)
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -51,7 +52,7 @@ def streaming_nearest_centroid(spark: SparkSession, base_dir: str) -> DataFrame:
 def edge_files_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     run = work_dir(spark, "stream_edge_ingest")
     lines = table_stream(spark, base_dir, "source_lines", SOURCE_LINES).where(F.col("dataset") == "edges")
-    return J.run_edge_ingest(lines.select("file", "line_no", "line"), f"{run}/edges", f"{run}/quarantine", f"{run}/files", f"{run}/checkpoint")
+    return J.run_edge_ingest(lines.select("file", "line_no", "line"), f"{run}/edges", f"{run}/quarantine", f"{run}/checkpoint")
 
 
 DAILY_EDGE_ARRIVALS_STREAM_SQL = """

@@ -39,7 +39,7 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, sep: str
     spark.createDataFrame([], schema).write.option("sep", sep).csv(location)
     spark.sql(
         f"CREATE TABLE {_quote(name)} ({_ddl(schema)}) USING csv "
-        f"OPTIONS (sep '{sep}', header 'false') LOCATION '{location}'"
+        f"OPTIONS (sep '{sep}', header 'false') LOCATION '{location}' TBLPROPERTIES ('sep' = '{sep}')"
     )
 
 

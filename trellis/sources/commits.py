@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trellis.sources import storage
 
@@ -40,3 +41,19 @@ def commit(df: DataFrame, folder: str, name: str) -> str:
 def committed_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of all committed stages of ``folder``."""
     return storage.list_children(spark, f"{folder.rstrip('/')}/_commits")
+
+
+def fingerprint(df: DataFrame) -> str:
+    """Row count and order-free checksum of ``df``, equal for equal rows however they are stored."""
+    row = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]};"
+
+
+def claim(spark: SparkSession, folder: str, mark: str) -> None:
+    """Tie a stage folder to the input that ``mark`` stands for; fail if it holds the stages of another."""
+    path = f"{folder.rstrip('/')}/_input"
+    held = storage.read_marker(spark, path)
+    if held is None:
+        storage.create_marker(spark, path, mark)
+    elif held != mark:
+        raise ValueError(f"{folder} holds stages of a different input")

@@ -9,7 +9,7 @@ input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.operators import kmeans as K
@@ -54,6 +54,12 @@ def run_edge_dedup(edges: DataFrame, out_dir: str, checkpoint_dir: str) -> DataF
     return spark.read.schema(edges.schema).parquet(out_dir)
 
 
+def utc_day(column: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    micros, day = F.unix_micros(column), 86_400_000_000
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(day))) / day).cast("int"))
+
+
 def run_daily_arrivals(edges: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
     """(day, rows, edges) per UTC day of added_at; late rows update their own day.
 
@@ -61,7 +67,7 @@ def run_daily_arrivals(edges: DataFrame, table_dir: str, checkpoint_dir: str) ->
     row per calendar day.
     """
     spark = edges.sparkSession
-    daily = edges.groupBy(F.to_date("added_at").alias("day")).agg(
+    daily = edges.groupBy(utc_day("added_at").alias("day")).agg(
         F.count("*").alias("rows"), F.count(F.when(both_present(), 1)).alias("edges")
     )
     writer = daily.writeStream.outputMode("update").foreachBatch(upsert_batch(table_dir, ["day"], replace_keys(["day"])))
@@ -106,32 +112,20 @@ def run_nearest_centroid(points: DataFrame, centroids: K.Centroids, out_dir: str
     return spark.read.schema("point_id BIGINT, cid BIGINT, distance DOUBLE").parquet(out_dir)
 
 
-def run_edge_ingest(lines: DataFrame, table_dir: str, quarantine_dir: str, log_dir: str, checkpoint_dir: str) -> DataFrame:
+def run_edge_ingest(lines: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str) -> DataFrame:
     """Parse arriving edge-list lines (file, line_no, line); valid edges appended, invalid quarantined.
 
-    Each batch commits its valid rows, its rejects and the names of the
-    files it finished as write-once stages named after the batch id; a
-    replayed batch finds them committed and is skipped.  Lines of a file
-    already in the processed-files log are dropped, so a file is ingested
-    once even when a restart hands it over again.
+    The stream's checkpoint records which landed files were read, so each is
+    ingested once; the lines of one source file may arrive in any number of
+    them.  Every batch commits its valid rows and its rejects as write-once
+    stages named after the batch id, and a replayed batch finds them committed.
     """
     spark = lines.sparkSession
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
-        if commits.committed(spark, log_dir, name) is not None:
-            return
-        done = [commits.committed(spark, log_dir, n) for n in commits.committed_names(spark, log_dir)]
-        if done:
-            seen = spark.read.schema("file STRING").parquet(*done).distinct()
-            batch = batch.join(seen, "file", "left_anti")
-        classified = L.classify_edge_lines(batch).persist()
-        try:
-            commits.commit(classified.where("reason IS NULL").select("file", "line_no", "src", "dst"), table_dir, name)
-            commits.commit(classified.where("reason IS NOT NULL").select("file", "line_no", "line", "reason"), quarantine_dir, name)
-            commits.commit(classified.select("file").distinct(), log_dir, name)
-        finally:
-            classified.unpersist()
+        name, classified = f"batch-{batch_id}", L.classify_edge_lines(batch)
+        commits.commit(classified.where("reason IS NULL").select("file", "line_no", "src", "dst"), table_dir, name)
+        commits.commit(classified.where("reason IS NOT NULL").select("file", "line_no", "line", "reason"), quarantine_dir, name)
 
     run_to_end(lines.writeStream.foreachBatch(ingest), checkpoint_dir)
     parts = [commits.committed(spark, table_dir, n) for n in commits.committed_names(spark, table_dir)]
