@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trellis.llm.words import WORD
+from trellis.sources.stages import checkpoint
 
 #: Hash buckets that each size class of a source is cut into.
 BUCKETS = 256
@@ -56,19 +57,23 @@ def _targets(sources: DataFrame, weights: Sequence[float], max_repeats: float) -
     )
 
 
-def _with_copies(rows: DataFrame, weights: Sequence[float], max_repeats: float, seed: int) -> DataFrame:
-    """Add source_size, target and copies to rows that have id, source and size."""
-    rows = rows.withColumn("size_class", F.floor(F.log2(F.col("size") + 1) * 4)).withColumn(
-        "bucket", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(BUCKETS))
-    )
-    blocks = rows.groupBy(*_BLOCK).agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+def _with_copies(rows: DataFrame, sizes: DataFrame, weights: Sequence[float], max_repeats: float, seed: int) -> DataFrame:
+    """Add source_size, target and copies to rows that have id, source and size, which ``sizes`` holds too."""
+
+    def in_blocks(df: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(BUCKETS))
+        return df.withColumn("size_class", F.floor(F.log2(F.col("size") + 1) * 4)).withColumn("bucket", bucket)
+
+    rows = in_blocks(rows)
+    blocks = in_blocks(sizes).groupBy(*_BLOCK).agg(F.count("*").alias("n"), F.sum("size").alias("words"))
     sources = _targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats)
     before = Window.partitionBy("source").orderBy("size_class", "bucket").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
+    blocks = checkpoint(
         blocks.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
         .alias("b")
         .join(sources.alias("s"), F.col("b.source").eqNullSafe(F.col("s.source")))
-        .select(*[F.col(f"b.{c}").alias(f"b_{c}") for c in (*_BLOCK, "before")], "source_size", "target")
+        .select(*[F.col(f"b.{c}").alias(f"b_{c}") for c in (*_BLOCK, "before")], "source_size", "target"),
+        "mix-blocks",
     )
     same = F.col("source").eqNullSafe(F.col("b_source")) & (F.col("size_class") == F.col("b_size_class")) & (F.col("bucket") == F.col("b_bucket"))
     place = F.col("b_before") + F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("size", "id"))
@@ -95,7 +100,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], max_repeats: float = 3.0
     gives an empty result.  The same rows and seed give the same mix.
     """
     rows = docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size"))
-    return _with_copies(rows, weights, max_repeats, seed).select(
+    rows = checkpoint(rows, "mix-sizes")
+    return _with_copies(rows, rows, weights, max_repeats, seed).select(
         F.col("id").alias("doc_id"),
         "size",
         "source_size",
@@ -108,5 +114,5 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], max_repeats: float = 3.0
 def mix(docs: DataFrame, weights: Sequence[float], max_repeats: float = 3.0, seed: int = 0) -> DataFrame:
     """The mixed rows themselves, with the columns of ``docs``: each document as often as :func:`plan_mix` takes it."""
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size"))
-    taken = _with_copies(rows, weights, max_repeats, seed).where("copies > 0")
+    taken = _with_copies(rows, checkpoint(rows.drop("row"), "mix-sizes"), weights, max_repeats, seed).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")
