@@ -17,11 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
-from trellis.llm.words import WORD
 from trellis.sources.stages import checkpoint
 
 #: Hash buckets that each size class of a source is cut into.
@@ -29,9 +30,15 @@ BUCKETS = 256
 _BLOCK = ("source", "size_class", "bucket")
 
 
+@F.pandas_udf(LongType())
+def _words(texts: pd.Series) -> pd.Series:
+    # Splitting bytes cuts at ASCII white space only.
+    return pd.Series([len(t.split()) if t else 0 for t in texts], dtype="int64")
+
+
 def word_count(text: Column) -> Column:
-    """Words of a text; 0 for a null text."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    """Runs of characters other than ASCII white space; 0 for a null text."""
+    return _words(text.cast("binary"))
 
 
 def _targets(sources: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-# A word is a run of characters other than ASCII white space; bytes.split() cuts at the same places.
-WORD = r"[^\x20\x09-\x0D]+"
-
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _powers = np.ones(1, np.uint64)
