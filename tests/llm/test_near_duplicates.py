@@ -1,9 +1,10 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from trellis.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from trellis.llm.near_duplicates import drop_near_duplicates, least_difference, near_duplicates, parity_sketch
 
 SCHEMA = "doc_id long, text string, component string"
 
@@ -48,6 +49,18 @@ def test_equals_brute_force(spark):
         assert got == brute_force(texts, width, 80)
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for size in (1, 7, 150, 5000):
+        one = np.unique(rng.integers(0, 2**64, size, np.uint64))
+        for kept in (1.0, 0.95, 0.6, 0.0):
+            other = np.unique(np.concatenate([one[: int(kept * size)], rng.integers(0, 2**64, size // 9 + 1, np.uint64)]))
+            apart = len(np.setxor1d(one, other))
+            least = least_difference(parity_sketch(one), parity_sketch(other))
+            assert least <= apart
+            assert size < 100 or kept < 0.9 or least >= 0.8 * apart
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     text = " ".join(f"t{k}" for k in range(50))
     docs = spark.createDataFrame([(3, text, "a"), (1, text + " end", "b"), (2, None, "c"), (1, text + " end", "b")], SCHEMA)

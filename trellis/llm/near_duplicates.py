@@ -10,9 +10,11 @@
    are confirmed on the full shingle sets.
 4. Where a bucket still holds several components, members outside its main
    component are compared with all members of the others: first the likeliest
-   partners, then every pair that the bound cannot exclude.  Large buckets are
-   compared block against block.  Pairs within a component are skipped, as
-   they cannot change the result.
+   partners, then every pair that cannot be excluded.  Besides the signature, a
+   parity sketch of the whole set is compared here: two sketches never differ
+   in more bits than the sets do in shingles, so it excludes no true link and
+   leaves few others.  Large buckets are compared block against block.  Pairs
+   within a component are skipped, as they cannot change the result.
 """
 
 from __future__ import annotations
@@ -58,6 +60,23 @@ def signature(shingles: np.ndarray) -> bytes:
     return (low & np.uint32(255)).astype(np.uint8).tobytes()
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Bit i tells whether an odd number of shingles have i as their low bits; there are 4 to 8 bits per shingle."""
+    bits = max(8, 1 << (4 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """A lower bound of the number of shingles that only one of two sketched sets has."""
+    short, long = sorted((one, other), key=len)
+    bits, folded = 8 * len(long), int.from_bytes(long, "little")
+    while bits > 8 * len(short):
+        bits //= 2
+        folded = (folded >> bits) ^ (folded & ((1 << bits) - 1))
+    return (folded ^ int.from_bytes(short, "little")).bit_count()
+
+
 def least_matches(similarity: float, miss: float) -> list[int]:
     """For each number of batches seen, the fewest equal bytes that leave a chance above ``miss`` of reaching ``similarity``.
 
@@ -92,23 +111,24 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _sign(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, a digest of the whole set, and the signature (both null for empty sets)."""
+    """doc_id, n_shingles, a digest of the whole set, its signature and its sketch (all three null for empty sets)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, signatures = [], [], []
+            sizes, digests, signatures, sketches = [], [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py() or b"", width)
                 sizes.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                 signatures.append(signature(shingles) if len(shingles) else None)
+                sketches.append(parity_sketch(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "signature"],
+                [batch.column(0), pa.array(sizes, pa.int64()), *[pa.array(c, pa.binary()) for c in (digests, signatures, sketches)]],
+                ["doc_id", "n_shingles", "digest", "signature", "sketch"],
             )
 
     source = docs.select("doc_id", F.col("text").cast("binary"))
-    return source.mapInArrow(run, "doc_id long, n_shingles long, digest binary, signature binary")
+    return source.mapInArrow(run, "doc_id long, n_shingles long, digest binary, signature binary, sketch binary")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -162,7 +182,7 @@ def _with_centres(members: DataFrame, signed: DataFrame, bounds: list[int]) -> D
     return likely.withColumn("place", best).where("place = 1").select("a", "b")
 
 
-def _across(members: DataFrame, signed: DataFrame, links: DataFrame, bounds: list[int], likeliest: int | None = None) -> DataFrame:
+def _across(members: DataFrame, signed: DataFrame, links: DataFrame, bounds: list[int], percent: int, likeliest: int | None = None) -> DataFrame:
     """Plausible pairs (a, b) of bucket members that ``links`` leaves in different components.
 
     With ``likeliest``, only so many partners of each member and bucket.
@@ -175,15 +195,20 @@ def _across(members: DataFrame, signed: DataFrame, links: DataFrame, bounds: lis
                 cell = cell.values
                 ids, component = cell.field("id").to_numpy(), cell.field("component").to_numpy()
                 side, sigs = cell.field("side").to_numpy(), _matrix(cell.field("signature"))
+                sizes, sketches = cell.field("n_shingles").to_numpy(), cell.field("sketch")
                 others = np.flatnonzero(side == 1)
                 for one in np.flatnonzero(side == 0):
                     apart = others[component[others] != component[one]]
-                    alive, equal = _plausible(np.broadcast_to(sigs[one], (len(apart), HASHES)), sigs[apart], bounds)
+                    alive, _ = _plausible(np.broadcast_to(sigs[one], (len(apart), HASHES)), sigs[apart], bounds)
                     hits = apart[alive]
                     # A pair counts in the first band it shares only.
                     shared = (sigs[hits] == sigs[one]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
-                    first = shared.argmax(axis=1) == band
-                    hits = hits[first][np.argsort(-equal[first], kind="stable")[:likeliest]]
+                    hits = hits[shared.argmax(axis=1) == band]
+                    # Sets of the wanted similarity differ in at most this share of their joint size.
+                    sketch = sketches[one].as_py()
+                    apart_by = np.array([least_difference(sketch, sketches[k].as_py()) for k in hits], np.int64)
+                    near = apart_by * (100 + percent) <= (sizes[hits] + sizes[one]) * (100 - percent)
+                    hits = hits[near][np.argsort(apart_by[near], kind="stable")[:likeliest]]
                     out.append(np.stack([np.full(len(hits), ids[one]), ids[hits]]))
             found = np.concatenate(out, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["a", "b"])
@@ -199,14 +224,14 @@ def _across(members: DataFrame, signed: DataFrame, links: DataFrame, bounds: lis
         .select("band", "key", "main.component", F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("strips"))
         .withColumnRenamed("component", "main")
     )
-    rows = placed.join(open_buckets, ["band", "key"]).join(signed.select("id", "signature"), "id")
+    rows = placed.join(open_buckets, ["band", "key"]).join(signed.drop("digest"), "id")
     strip, block = F.pmod(F.xxhash64("id", F.lit(1)), "strips"), F.pmod(F.xxhash64("id", F.lit(2)), "blocks")
     one = rows.where("component != main").select("*", F.lit(0).alias("side"), strip.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
     other = rows.select("*", F.lit(1).alias("side"), F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("i"), block.alias("j"))
     cells = (
         one.unionByName(other)
         .groupBy("band", "key", "i", "j")
-        .agg(F.collect_list(F.struct("id", "component", "side", "signature")).alias("cell"))
+        .agg(F.collect_list(F.struct("id", "component", "side", "n_shingles", "signature", "sketch")).alias("cell"))
     )
     return cells.select("band", "cell").mapInArrow(run, "a long, b long")
 
@@ -224,7 +249,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     """
     bounds = least_matches(percent / 100, miss)
     signed = checkpoint(_sign(docs, width), "near-signed")
-    classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
+    same = [F.first(c).alias(c) for c in ("n_shingles", "signature", "sketch")]
+    classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), *same)
     classes = checkpoint(classes, "near-classes")
 
     band_keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(F.substring("signature", i * BAND_ROWS + 1, F.lit(BAND_ROWS))))
@@ -234,7 +260,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
 
     links = checkpoint(_confirm(_with_centres(members, classes, bounds), docs, width, percent), "near-links")
     for likeliest in (LIKELIEST, None):
-        more = _across(members, classes, links, bounds, likeliest)
+        more = _across(members, classes, links, bounds, percent, likeliest)
         links = checkpoint(links.unionByName(_confirm(more, docs, width, percent)), "near-links")
 
     components = connected_components(links, "a", "b")
