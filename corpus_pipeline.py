@@ -40,8 +40,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts and digests of every document of the mix."""
-    return queries.token_digests(docs)
+    """The training tokens of every document of the mix, with their number and digests."""
+    return queries.training_tokens(docs)
 
 
 STAGES = [

@@ -70,17 +70,23 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Number of tokens of every text and digests of its ids and of what they decode to."""
+def training_tokens(docs: DataFrame) -> DataFrame:
+    """Token ids of every text (little-endian unsigned 32-bit integers), their number, and digests of them and of what they decode to."""
     coded = bpe.encode_texts(docs, vocabulary_file())
     return coded.select(
         "doc_id",
+        "ids",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
+def token_digests(docs: DataFrame) -> DataFrame:
+    """Number of tokens of every text and digests of its ids and of what they decode to."""
+    return training_tokens(docs).drop("ids")
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_digests(_table(spark, folder, "documents"))
 
