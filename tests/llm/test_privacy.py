@@ -48,11 +48,14 @@ def test_terms_that_give_entities_away(spark):
     body = lambda n=200: " ".join(word() for _ in range(n))
     rows = [(i, f"{body()} Kontakt: user{i}@mail.example {body()}") for i in range(40)] + [(100 + i, body()) for i in range(40)]
     rows += [(200 + i, f"{body(5)} singular one@mail.example") for i in range(30)]
+    # One text in many copies says no more than one of them.
+    copied = f"{body(5)} repeated two@mail.example"
+    rows += [(300 + i, copied) for i in range(30)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    assert {r.term for r in disclosing_terms(docs).collect()} == {"kontakt"}
+    assert {r.term for r in disclosing_terms(docs).collect()} == {"kontakt", "singular"}
     got = {r.doc_id: r.text for r in redact(docs).collect()}
     assert " [TERM]: [EMAIL] " in got[0] and len(got) == len(rows)
-    assert got[100] == dict(rows)[100] and got[200].endswith("singular [EMAIL]")
+    assert got[100] == dict(rows)[100] and got[200].endswith(" [TERM] [EMAIL]") and got[300].endswith("repeated [EMAIL]")
 
 
 def test_redaction_joins_overlaps_and_keeps_columns(spark):

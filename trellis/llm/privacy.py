@@ -4,10 +4,12 @@ E-mail addresses, IPv4 addresses, card and phone numbers are found by pattern
 and checked by their own rules.  Other terms disclose them: a term that stands
 beside an entity almost wherever it occurs carries nearly all the information
 that an entity is there.  Disclosure is the pointwise mutual information of
-term and entity kind as a share of the information in the kind itself, from
-counts over the whole corpus: 1 means that the term always stands beside an
-entity, 0 that it is no more likely there than any word.  Terms above the
-limit are replaced like the entities.
+term and entity as a share of the information in the entity itself, from
+counts over the whole corpus: 1 means that the term always stands beside the
+entity, 0 that it is no more likely there than any word.  It is measured
+against each kind of entity, which finds words like "phone", and against each
+single value, which finds the name that goes with one address.  Terms above
+the limit are replaced like the entities.
 
 Everything here is a DataFrame expression.
 """
@@ -71,24 +73,34 @@ def _entities(text: Column) -> Column:
 def disclosing_terms(docs: DataFrame, limit: float = 0.9, support: int = 5) -> DataFrame:
     """(term, kind, disclosure) of the terms that disclose entities in ``docs`` (text).
 
-    A term needs ``support`` different entities beside it, so the copies of
-    one text do not make its words suspicious.
+    Disclosure is the highest of those for the kind and for its single values.
+    A term needs ``support`` different texts in which it stands beside the
+    entity, so the copies of one text do not make its words suspicious.
     """
     text = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    spans = text.where(F.col("text").rlike("|".join(hint for _, hint in KINDS.values()))).select("text", F.explode(_entities(F.col("text"))).alias("s"))
+    spans = text.where(F.col("text").rlike("|".join(hint for _, hint in KINDS.values()))).select("text", F.xxhash64("text").alias("copy"), F.explode(_entities(F.col("text"))).alias("s"))
     first = F.greatest(F.col("s.start") - BESIDE, F.lit(0))
     before = F.regexp_extract_all(F.substr("text", first + 1, F.col("s.start") - first), F.lit(rf"(?<=\P{{L}}){LETTERS}(?!\p{{L}})"), F.lit(0))
     after = F.regexp_extract_all(F.substr("text", F.col("s.end") + 1, F.lit(BESIDE)), F.lit(rf"(?<!\p{{L}}){LETTERS}(?=\P{{L}})"), F.lit(0))
-    beside = checkpoint(spans.select("s.kind", "s.value", F.explode(F.concat(before, after)).alias("term")).withColumn("term", F.lower("term")), "privacy-beside")
-    near = beside.groupBy("kind", "term", "value").agg(F.count("*").alias("n")).groupBy("kind", "term").agg(F.sum("n").alias("near"), F.count("*").alias("entities"))
+    # One number or address in several spellings is one entity.
+    value = F.when(F.col("s.kind").isin("card", "phone"), F.regexp_replace("s.value", "[^0-9]", "")).otherwise(F.lower("s.value")).alias("value")
+    terms = spans.select("s.kind", value, "copy", F.explode(F.concat(before, after)).alias("term")).withColumn("term", F.lower("term"))
+    beside = checkpoint(terms.groupBy("kind", "value", "term", "copy").agg(F.count("*").alias("n")), "privacy-beside")
     words = text.select(F.explode(F.regexp_extract_all("text", F.lit(rf"(?<!\p{{L}}){LETTERS}(?!\p{{L}})"), F.lit(0))).alias("term"))
     counts = checkpoint(words.groupBy("term").agg(F.count("*").alias("n")).groupBy(F.lower("term").alias("term")).agg(F.sum("n").alias("n")).where(F.col("n") >= support), "privacy-words")
     total = counts.agg(F.sum("n")).first()[0] or 1
-    kinds = beside.groupBy("kind").agg((F.count("*") / F.lit(float(total))).alias("usual"))
-    share = F.least(F.col("near") / F.col("n"), F.lit(1.0))
-    disclosure = 1 - F.log(share) / F.log(F.least("usual", F.lit(0.999)))
-    found = near.where(F.col("entities") >= support).join(counts, "term").join(kinds, "kind").select("term", "kind", disclosure.alias("disclosure"))
-    return found.where(F.col("disclosure") >= limit)
+
+    def disclosed(*entity: str) -> DataFrame:
+        near = beside.groupBy(*entity, "term").agg(F.sum("n").alias("near"), F.count_distinct("copy").alias("texts")).where(F.col("texts") >= support)
+        usual = beside.groupBy(*entity).agg((F.sum("n") / F.lit(float(total))).alias("usual"))
+        share = F.least(F.col("near") / F.col("n"), F.lit(1.0))
+        disclosure = 1 - F.log(share) / F.log(F.least("usual", F.lit(0.999)))
+        # There are only a few kinds, and each has many terms.
+        usual = usual if "value" in entity else F.broadcast(usual)
+        return near.join(counts, "term").join(usual, list(entity)).select("term", "kind", disclosure.alias("disclosure"))
+
+    found = disclosed("kind").unionByName(disclosed("kind", "value")).where(F.col("disclosure") >= limit)
+    return found.groupBy("term", "kind").agg(F.max("disclosure").alias("disclosure"))
 
 
 def _with_spans(docs: DataFrame, limit: float, support: int) -> DataFrame:
