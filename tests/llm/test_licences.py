@@ -35,3 +35,12 @@ def test_notices(spark):
     assert labels[100] == labels[102] == ["cc-by-nc-4.0"] and labels[101] == []
     assert len(got) == len(rows) and all(r.score == 1 for r in got if r.doc_id != 101)
     assert scan_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_every_notice_of_a_text_is_found(spark):
+    bsd, mit = (next(notice for _, notice, _ in NOTICES if notice.startswith(start)) for start in ("redistribution", "permission"))
+    apache = "Licensed under the Apache License, Version 2.0"
+    # The words of the common notice are the least rare ones of the first text.
+    rows = [(0, f"{bsd}. {mit}. {apache}")] + [(i, apache) for i in range(1, 30)]
+    labels = {r.doc_id: r.labels for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert labels[0] == ["apache", "apache-2.0", "bsd", "mit"] and labels[1] == ["apache", "apache-2.0"]

@@ -1,10 +1,11 @@
 """Licence notices in texts, found through a positional index of rare words.
 
-The index lists where each word stands in each template notice.  Of the
-licence words in a text, the rarest (by inverse document frequency over the
+The index lists where each word stands in each template notice.  Of each
+notice's key phrase, the rarest words (by inverse document frequency over the
 texts that may hold a notice) are looked up; hits that agree on where the
 notice would begin vote for that place.  A notice counts when the words of its
-key phrase stand there in full.
+key phrase stand there in full, so each one present gets its votes, however
+many others the text holds.
 
 Everything here is a DataFrame expression; the templates are a fixed list, so
 the index does not grow with the texts.
@@ -41,8 +42,8 @@ NOTICES = [
 ]
 # Each phrase and key phrase holds one of these, so other texts need no closer look.
 _HINT = r"(?i)license|binary forms|hereby granted|cc[^0-9a-z]+by"
-#: Rare words looked up per text, and how many must agree on a place.
-RARE, VOTES = 12, 2
+#: Rare words looked up per notice, and how many must agree on a place.
+RARE, VOTES = 3, 2
 
 
 def _postings(spark: SparkSession) -> DataFrame:
@@ -70,9 +71,9 @@ def _notices(words: DataFrame) -> DataFrame:
     at = checkpoint(words.select("id", F.posexplode("words").alias("at", "word")).where(F.col("word").isin(vocabulary)).distinct(), "licence-words")
     texts = at.select("id").distinct().count()
     rarity = at.groupBy("word").agg((-F.log(F.count_distinct("id") / F.lit(float(max(texts, 1))))).alias("idf"))
-    own = at.select("id", "word").distinct().join(F.broadcast(rarity), "word")
-    rare = own.withColumn("n", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("idf"), "word"))).where(F.col("n") <= RARE)
-    hits = at.join(rare.select("id", "word"), ["id", "word"]).join(postings, "word")
+    keys = postings.where("key").select("notice", "word").distinct().join(F.broadcast(rarity), "word")
+    rare = keys.withColumn("n", F.row_number().over(Window.partitionBy("notice").orderBy(F.desc("idf"), "word"))).where(F.col("n") <= RARE)
+    hits = at.join(F.broadcast(rare.select("notice", "word")), "word").join(postings.where("key"), ["notice", "word"])
     begin = (F.col("at") - F.col("place")).alias("begin")
     voted = hits.groupBy("id", "notice", begin).agg(F.count("*").alias("votes")).where(F.col("votes") >= VOTES).drop("votes")
     aligned = at.join(postings, "word").select("*", begin).join(voted, ["id", "notice", "begin"])
