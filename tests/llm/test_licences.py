@@ -44,3 +44,9 @@ def test_every_notice_of_a_text_is_found(spark):
     rows = [(0, f"{bsd}. {mit}. {apache}")] + [(i, apache) for i in range(1, 30)]
     labels = {r.doc_id: r.labels for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert labels[0] == ["apache", "apache-2.0", "bsd", "mit"] and labels[1] == ["apache", "apache-2.0"]
+
+
+def test_notices_wrapped_between_any_two_words(spark):
+    rows = [(i, "// " + notice.replace(" ", "\n// ")) for i, (_, notice, _) in enumerate(NOTICES)]
+    labels = {r.doc_id: r.labels for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [label for i, (label, _, _) in enumerate(NOTICES) if label not in labels[i]] == []

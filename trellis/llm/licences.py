@@ -41,7 +41,7 @@ NOTICES = [
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
 ]
 # Each phrase and key phrase holds one of these, so other texts need no closer look.
-_HINT = r"(?i)license|binary forms|hereby granted|cc[^0-9a-z]+by"
+_HINT = rf"(?i)license|binary[{_BETWEEN}]+forms|hereby[{_BETWEEN}]+granted|cc[^0-9a-z]+by"
 #: Rare words looked up per notice, and how many must agree on a place.
 RARE, VOTES = 3, 2
 
