@@ -50,3 +50,22 @@ def test_notices_wrapped_between_any_two_words(spark):
     rows = [(i, "// " + notice.replace(" ", "\n// ")) for i, (_, notice, _) in enumerate(NOTICES)]
     labels = {r.doc_id: r.labels for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [label for i, (label, _, _) in enumerate(NOTICES) if label not in labels[i]] == []
+
+
+def test_standard_headers(spark):
+    gnu = "it under the terms of the GNU {} as published by\n * the Free Software Foundation{} of the License, or\n * (at your option) any later version."
+    program = "This program is free software: you can redistribute it and/or modify\n * "
+    headers = {
+        "Creative Commons Attribution 4.0 International License": ["cc-by-4.0"],
+        "Creative\nCommons Attribution 4.0": ["cc-by-4.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["cc-by-nc-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["cc-by-sa-4.0"],
+        program + gnu.format("General Public License", ", either version 3"): ["gpl", "gpl-3.0"],
+        program + gnu.format("General Public License", "; either version 2"): ["gpl", "gpl-2.0"],
+        program + gnu.format("General Public License", "; version 2"): ["gpl", "gpl-2.0"],
+        program + gnu.format("Lesser General Public License", ", either version 3"): ["gpl", "lgpl"],
+        program + gnu.format("Library General Public License", "; either version 2"): ["gpl", "lgpl"],
+        "subject to the terms of the Mozilla Public License, version 2.0.": ["mpl-2.0"],
+    }
+    got = scan_licences(spark.createDataFrame(list(enumerate(headers)), "doc_id long, text string")).collect()
+    assert {list(headers)[r.doc_id]: r.labels for r in got} == headers

@@ -26,22 +26,57 @@ _BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WORD = f"[^{_BETWEEN}]+"
 #: Short phrases that name a licence, with its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Label, opening words of a notice, and the phrase in it that must be there.
+_GPL = "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"
+_LGPL = "this library is free software you can redistribute it and or modify it under the terms of the gnu"
+_MPL = "this source code form is subject to the terms of the mozilla public license"
+#: Label, words of a notice, and the phrase in it that must be there.
 NOTICES = [
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
+    (
+        "apache-2.0",
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
+        "apache license version 2 0 the license you may not use this file except in compliance",
+    ),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms with or without modification"),
     ("cc-by-4.0", "licensed under cc by 4 0", "cc by 4 0"),
+    ("cc-by-4.0", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
     ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
+    (
+        "cc-by-nc-4.0",
+        "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+        "creative commons attribution noncommercial 4 0",
+    ),
     ("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
+    (
+        "cc-by-sa-4.0",
+        "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+        "creative commons attribution sharealike 4 0",
+    ),
     ("gpl-2.0", "this work is licensed under the gnu general public license version 2", "general public license version 2"),
+    (
+        "gpl-2.0",
+        f"{_GPL} either version 2 of the license or at your option any later version",
+        "gnu general public license as published by the free software foundation either version 2 of the license",
+    ),
+    ("gpl-2.0", f"{_GPL} version 2 of the license", "gnu general public license as published by the free software foundation version 2 of the license"),
     ("gpl-3.0", "this work is licensed under the gnu general public license version 3", "general public license version 3"),
+    (
+        "gpl-3.0",
+        f"{_GPL} either version 3 of the license or at your option any later version",
+        "gnu general public license as published by the free software foundation either version 3 of the license",
+    ),
+    ("gpl-3.0", f"{_GPL} version 3 of the license", "gnu general public license as published by the free software foundation version 3 of the license"),
     ("lgpl", "under the terms of the gnu lesser general public license", "lesser general public license"),
+    ("lgpl", f"{_LGPL} lesser general public license as published by the free software foundation", "gnu lesser general public license as published"),
+    ("lgpl", f"{_LGPL} library general public license as published by the free software foundation", "gnu library general public license"),
     ("mit", "released under the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    ("mpl-2.0", f"{_MPL} v 2 0 if a copy of the mpl was not distributed with this file you can obtain one at", "mozilla public license v 2 0 if a copy of the mpl was not distributed"),
+    ("mpl-2.0", f"{_MPL} version 2 0", "mozilla public license version 2 0"),
 ]
 # Each phrase and key phrase holds one of these, so other texts need no closer look.
-_HINT = rf"(?i)license|binary[{_BETWEEN}]+forms|hereby[{_BETWEEN}]+granted|cc[^0-9a-z]+by"
+_HINT = rf"(?i)license|binary[{_BETWEEN}]+forms|hereby[{_BETWEEN}]+granted|cc[^0-9a-z]+by|creative[{_BETWEEN}]+commons"
 #: Rare words looked up per notice, and how many must agree on a place.
 RARE, VOTES = 3, 2
 
