@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from trellis.llm.toxicity import BITS, StringModel, _kernel, fit, score_toxicity, strings, subsequences
+from trellis.llm.toxicity import BITS, PIECE, StringModel, _kernel, fit, score_toxicity, strings, subsequences
 
 # Invented insults: two stems of a made-up language with many endings.
 STEMS = ["grobnak", "zwurfel"]
@@ -41,6 +41,14 @@ def test_characters_put_in_between(trained):
     assert strings("so G R O B n a k, a") == {"so", "grobna", "k,"}
 
 
+def test_texts_written_letter_by_letter(trained):
+    model = trained[0]
+    clean = "baleminoratusekoba" * 5
+    spelled = strings(" ".join(clean + "grobnak" + clean))
+    assert any("grobnak" in s for s in spelled) and max(map(len, spelled)) <= PIECE
+    assert model.decide(sorted(spelled)).max() > model.decide(sorted(strings(" ".join(clean * 2)))).max()
+
+
 def test_kernel_is_a_scaled_product_of_shared_subsequences():
     texts = ["abcde", "abxcde", "zzzzz", "a"]
     k = _kernel(texts, texts)

@@ -38,20 +38,24 @@ _STEPS = [(a, b, c) for a in range(1, SPAN) for b in range(a + 1, SPAN) for c in
 
 
 def strings(text: str) -> set[str]:
-    """The distinct lower-case words of a text; runs of single letters count as one word, long words as pieces."""
+    """The distinct lower-case words of a text; runs of single letters count as one word, and long words are cut into pieces."""
     found, letters = set(), []
+
+    def add(word: str) -> None:
+        if len(word) > PIECE:
+            found.update(word[i : i + PIECE] for i in range(0, len(word) - PIECE // 2, PIECE // 2))
+        elif word:
+            found.add(word)
+
     for word in [*text.lower().split(), ""]:
         if len(word) == 1 and word.isalpha():
             letters.append(word)
             continue
         if len(letters) > 2:
-            found.add("".join(letters[:PIECE]))
+            add("".join(letters))
         if letters:
             letters = []
-        if len(word) > PIECE:
-            found.update(word[i : i + PIECE] for i in range(0, len(word) - PIECE // 2, PIECE // 2))
-        elif word:
-            found.add(word)
+        add(word)
     return found
 
 
