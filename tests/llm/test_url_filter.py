@@ -1,6 +1,8 @@
 import random
 import re
 
+from trellis.config import table_path
+from trellis.llm.queries import url_verdicts
 from trellis.llm.url_filter import judge_urls
 
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -25,3 +27,9 @@ def test_equals_a_plain_search(spark):
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, RULES, BLOCKED).collect()}
     assert got == {i: plain(u) for i, u in enumerate([*urls, urls[0]])}
     assert judge_urls(pages.limit(0), RULES, BLOCKED).count() == 0
+
+
+def test_the_caller_names_the_blocked_hosts(spark, scratch):
+    urls = ["https://www.prizes.example/a", "https://news.example/a"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(table_path(scratch, "pages"))
+    assert {r.page_id: r.verdict for r in url_verdicts(spark, scratch, ["prizes.example"]).collect()} == {0: "block", 1: "allow"}

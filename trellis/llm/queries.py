@@ -13,7 +13,7 @@ from trellis.sources.stages import checkpoint
 
 #: Share of each source in turn, and how often a document may be repeated.
 MIX_WEIGHTS, MOST_REPEATS = (5, 2, 1), 3.0
-#: Which sites may be fetched, and sites known for spam, gambling and tracking.
+#: Which sites may be fetched, and the example hosts that are blocked where the caller names none.
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 _SPAM = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 BLOCKED_HOSTS = [f"{name}.example.{top}" for name in _SPAM for top in ("com", "net", "org")]
@@ -44,9 +44,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 10)
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Which pages the URL rules and the list of blocked hosts let through."""
-    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES, BLOCKED_HOSTS)
+def url_verdicts(spark: SparkSession, folder: str, blocked_hosts: list[str] = BLOCKED_HOSTS) -> DataFrame:
+    """Which pages the URL rules and the caller's list of blocked hosts let through."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES, blocked_hosts)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
