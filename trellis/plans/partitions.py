@@ -173,16 +173,6 @@ def label_partition_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.partition_sizes(label_state(strict_adjacency(lines)))
 
 
-def bfs_partition_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Breadth-first partition of the stored adjacency text lines, read strictly."""
-    return G.partition_sizes(bfs_state(strict_adjacency(read_lines_of(spark, base_dir, "adjacency"))), unreached_label=None)
-
-
-def edge_label_partition_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Edge-end partition of the stored adjacency text lines, read strictly."""
-    return G.partition_sizes(edge_label_state(strict_adjacency(read_lines_of(spark, base_dir, "adjacency"))))
-
-
 def partition_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vertices, internal edges and cut edges of every breadth-first partition."""
     adj = _adjacency(spark, base_dir)
