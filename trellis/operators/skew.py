@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -21,14 +21,27 @@ def split_keys(frame: DataFrame, key: str) -> DataFrame:
     """(key, parts) for the keys of ``frame`` that must be split.
 
     Rows per key are counted with a map-side partial aggregate, which no hub
-    can skew.
+    can skew.  One pass gives the total and the largest keys, of which no more
+    can lie above the threshold than are fetched.
     """
     spark = frame.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = frame.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("n"))
-    threshold = max(1, int(counts.agg(F.sum("n")).first()[0] or 0) // (4 * partitions))
-    hot = counts.where(F.col("n") > threshold).select("key", F.ceil(F.col("n") / threshold).cast("int").alias("parts")).collect()
-    return spark.createDataFrame([tuple(r) for r in hot], "key BIGINT, parts INT")
+    most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = Observation()
+    counts = frame.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("n")).observe(total, F.sum("n").alias("rows"))
+    largest = counts.orderBy(F.desc("n")).limit(most).collect()
+    threshold = max(1, (total.get["rows"] or 0) // most)
+    hot = [(r.key, -(-r.n // threshold)) for r in largest if r.key is not None and r.n > threshold]
+    return spark.createDataFrame(hot, "key BIGINT, parts INT")
+
+
+def look_up(frame: DataFrame, key: str, table: DataFrame, by: str) -> DataFrame:
+    """Inner join of ``frame`` with ``table``, which holds each ``key`` once.
+
+    However many rows of ``frame`` share a key, they spread over several tasks
+    by a hash of their column ``by``.
+    """
+    splits = split_keys(frame, key)
+    return spread(frame, key, by, splits).join(repeat(table, key, splits), [key, "salt"]).drop("salt")
 
 
 def spread(frame: DataFrame, key: str, by: str, splits: DataFrame, name: str = "salt") -> DataFrame:

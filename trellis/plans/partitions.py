@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from trellis.config import table_path, work_dir
 from trellis.operators import propagation as G
-from trellis.operators.adjacency import adjacency_to_edges
+from trellis.operators.adjacency import adjacency_to_edges, non_null
 from trellis.operators.components import connected_components
+from trellis.operators.skew import repeat, split_keys, spread
 from trellis.sources.delimited import write_delimited, write_tuples
 from trellis.sources.lines import read_lines, strict_adjacency
 from trellis.sources.stages import checkpoint
@@ -107,6 +108,33 @@ def run_label_partition_strict(spark: SparkSession, graph_path: str, output_dir:
     return run_label_partition(spark, graph_path, output_dir, rounds, fmt="text")
 
 
+def export_partitions(adj: DataFrame, state: DataFrame, folder: str, rows_per_file: int = 5_000_000) -> DataFrame:
+    """Write the subgraph of every partition of ``state`` (id, label, depth) to a place of its own and return the edges read back.
+
+    ``folder/edges/label=<l>`` holds the edges (src, dst, dst_label) whose
+    source lies in partition l, repeats included; dst_label is null for an
+    unlabelled target.  ``folder/vertices/label=<l>`` holds its vertices (id,
+    depth).  Edges from unlabelled sources are left out.  A partition of more
+    than ``rows_per_file`` rows is written by several tasks, to as many files.
+    """
+    labels = checkpoint(state.where(F.col("label").isNotNull()).select("id", "label", "depth"), "export-labels")
+    # Labels meet the lines before these are flattened, so a hub is a few rows here.
+    owned = adj.join(labels.select("id", "label"), "id").select("label", F.col("id").alias("src"), F.explode(non_null(F.col("adjacent"))).alias("dst"))
+    owned = checkpoint(owned, "export-edges")
+    targets = labels.select(F.col("id").alias("dst"), F.col("label").alias("dst_label"))
+    splits = split_keys(owned, "dst")
+    edges = spread(owned, "dst", "src", splits).join(repeat(targets, "dst", splits), ["dst", "salt"], "left").select("label", "src", "dst", "dst_label")
+
+    def write(rows: DataFrame, sizes: DataFrame, by: str, path: str) -> None:
+        files = sizes.groupBy("label").agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
+        dealt = rows.join(F.broadcast(files), "label").withColumn("file", F.pmod(F.xxhash64(by), "files"))
+        dealt.repartition("label", "file").drop("files", "file").write.option("maxRecordsPerFile", rows_per_file).partitionBy("label").parquet(path)
+
+    write(edges, owned, "dst", f"{folder}/edges")
+    write(labels, labels, "id", f"{folder}/vertices")
+    return adj.sparkSession.read.schema("src BIGINT, dst BIGINT, dst_label BIGINT, label BIGINT").parquet(f"{folder}/edges").select("label", "src", "dst", "dst_label")
+
+
 # ---------------------------------------------------------------- queries over stored tables
 
 def _adjacency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,6 +187,12 @@ def partition_edge_cut(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.edge_cut(adjacency_to_edges(adj), bfs_state(adj))
 
 
+def partition_graph_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Edges of every breadth-first partition, each written to a place of its own and read back."""
+    adj = _adjacency(spark, base_dir)
+    return export_partitions(adj, bfs_state(adj), work_dir(spark, "partition_export"))
+
+
 def label_partition(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_label_partition(spark, table_path(base_dir, "adjacency"), work_dir(spark, "label_partition"))
 
@@ -271,6 +305,11 @@ SELECT a.label AS from_label, b.label AS to_label, count(*) AS edges
 FROM ed JOIN st a ON ed.src = a.id JOIN st b ON ed.dst = b.id
 WHERE a.label IS NOT NULL AND b.label IS NOT NULL GROUP BY 1, 2
 """
+PARTITION_GRAPH_EXPORT_SQL = f"""
+WITH st AS (SELECT id, label FROM ({BFS_PARTITION_ASSIGNMENTS_SQL}) WHERE label IS NOT NULL),
+ed AS (SELECT id AS src, n AS dst FROM (SELECT id, unnest(adjacent) AS n FROM adjacency) WHERE n IS NOT NULL)
+SELECT a.label, ed.src, ed.dst, b.label AS dst_label FROM ed JOIN st a ON ed.src = a.id LEFT JOIN st b ON ed.dst = b.id
+"""
 LABEL_PARTITION_ASSIGNMENTS_SQL = _unrolled_bfs_sql(
     _ADJ_EDGES + f" AND n IN ({_DECLARED})", _DECLARED, f"SELECT DISTINCT id FROM ({SEEDS_PER_FILE_SQL})", 6, 0
 ) + "SELECT v.id, lab.label, CAST(lab.depth AS INTEGER) AS depth FROM v LEFT JOIN lab ON v.id = lab.id"

@@ -12,6 +12,10 @@ EDGES = T.StructType([
     T.StructField("dst", T.LongType()),
     T.StructField("added_at", T.TimestampType()),
 ])
+LINKS = T.StructType([
+    T.StructField("src", T.LongType()),
+    T.StructField("dst", T.LongType()),
+])
 ADJACENCY = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("adjacent", T.ArrayType(T.LongType())),
@@ -43,6 +47,7 @@ SOURCE_LINES = T.StructType([
 
 SCHEMAS = {
     "edges": EDGES,
+    "links": LINKS,
     "adjacency": ADJACENCY,
     "matrix_entries": MATRIX_ENTRIES,
     "points": POINTS,
