@@ -4,7 +4,8 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from trellis.llm.near_duplicates import drop_near_duplicates, least_difference, near_duplicates, parity_sketch
+from trellis.llm.near_duplicates import drop_near_duplicates, least_difference, near_duplicates
+from trellis.llm.shingles import parity_sketch
 
 SCHEMA = "doc_id long, text string, component string"
 

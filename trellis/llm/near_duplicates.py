@@ -24,33 +24,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from trellis.llm import words
+from trellis.llm.batches import slices, stored
+from trellis.llm.shingles import confirmed, parity_sketch, shingle_set
 from trellis.operators.components import connected_components
-from trellis.sources.stages import checkpoint
 
 BANDS, BAND_ROWS = 32, 6
 HASHES = BANDS * BAND_ROWS
 #: Hash functions compared between two looks at the posterior.
 BATCH = 32
-#: Members of one bucket that are compared in one go.
-BLOCK = 2048
+#: Members of one bucket that are compared in one go, and the shingles that their sketches stand for, at most.
+BLOCK, BLOCK_SHINGLES = 2048, 1_000_000
 #: Partners in each bucket that a member outside the main component tries before all others.
 LIKELIEST = 2
 _FACTORS = (np.random.default_rng(20).integers(0, 2**31, HASHES, np.uint32) << np.uint32(1)) | np.uint32(1)
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """Sorted hashes of the distinct ``width``-word shingles; a shorter text is one shingle, an empty one none."""
-    hashes = words.word_hashes(text.lower())
-    if 0 < len(hashes) < width:
-        return words.windows(hashes, len(hashes)) + np.uint64(len(hashes))
-    return np.unique(words.windows(hashes, width))
-
-
 def signature(shingles: np.ndarray) -> bytes:
     """One byte per hash function: the low byte of its smallest value over the set."""
     low = np.full(HASHES, np.iinfo(np.uint32).max, np.uint32)
@@ -60,13 +52,6 @@ def signature(shingles: np.ndarray) -> bytes:
     return (low & np.uint32(255)).astype(np.uint8).tobytes()
 
 
-def parity_sketch(shingles: np.ndarray) -> bytes:
-    """Bit i tells whether an odd number of shingles have i as their low bits; there are 4 to 8 bits per shingle."""
-    bits = max(8, 1 << (4 * len(shingles) - 1).bit_length())
-    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
-
-
 def least_difference(one: bytes, other: bytes) -> int:
     """A lower bound of the number of shingles that only one of two sketched sets has."""
     short, long = sorted((one, other), key=len)
@@ -114,7 +99,7 @@ def _sign(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, n_shingles, a digest of the whole set, its signature and its sketch (all three null for empty sets)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, digests, signatures, sketches = [], [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py() or b"", width)
@@ -131,39 +116,6 @@ def _sign(docs: DataFrame, width: int) -> DataFrame:
     return source.mapInArrow(run, "doc_id long, n_shingles long, digest binary, signature binary, sketch binary")
 
 
-def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """The full shingle sets of the documents in ``ids``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(text.as_py() or b"", width).view(np.int64) for text in batch.column(1)]
-            ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-            values = pa.array(np.concatenate([np.empty(0, np.int64), *sets]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], ["id", "shingles"])
-
-    wanted = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-    return wanted.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, "id long, shingles array<long>")
-
-
-def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold."""
-    pairs = checkpoint(pairs.select("a", "b").distinct(), "near-pairs")
-    ids = checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-ids")
-    sets = checkpoint(_sets(docs, ids, width), "near-sets")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for one, other in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                one, other = one.values.to_numpy(), other.values.to_numpy()
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                linked.append(common * 100 >= (len(one) + len(other) - common) * percent)
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return both.select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
-
-
 def _with_centres(members: DataFrame, signed: DataFrame, bounds: list[int]) -> DataFrame:
     """For each member, the likeliest of the smallest members of its buckets."""
 
@@ -173,11 +125,11 @@ def _with_centres(members: DataFrame, signed: DataFrame, bounds: list[int]) -> D
             kept = batch.select(["a", "b"]).take(pa.array(alive))
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(equal)], ["a", "b", "equal"])
 
-    centres = members.groupBy("band", "key").agg(F.min("id").alias("b"))
+    centres = stored(members.groupBy("band", "key").agg(F.min("id").alias("b")), "near-centres")
     pairs = members.join(centres, ["band", "key"]).where("id > b").select(F.col("id").alias("a"), "b").distinct()
     signatures = signed.select("id", "signature")
     pairs = pairs.join(signatures.toDF("a", "sig_a"), "a").join(signatures.toDF("b", "sig_b"), "b")
-    likely = pairs.mapInArrow(run, "a long, b long, equal long")
+    likely = stored(pairs.mapInArrow(run, "a long, b long, equal long"), "near-likely", 4096)
     best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("equal"), "b"))
     return likely.withColumn("place", best).where("place = 1").select("a", "b")
 
@@ -213,18 +165,20 @@ def _across(members: DataFrame, signed: DataFrame, links: DataFrame, bounds: lis
             found = np.concatenate(out, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["a", "b"])
 
+    def pieces(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK, size / BLOCK_SHINGLES))
+
     components = connected_components(links, "a", "b").withColumnRenamed("id", "member")
     placed = members.join(components, F.col("id") == F.col("member"), "left").select("band", "key", "id", F.coalesce("component", "id").alias("component"))
-    placed = checkpoint(placed, "near-placed")
-    sizes = placed.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
+    placed = stored(placed.join(signed.select("id", "n_shingles"), "id"), "near-placed")
+    sizes = placed.groupBy("band", "key", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
     open_buckets = (
         sizes.groupBy("band", "key")
-        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("components"))
+        .agg(F.max(F.struct("n", "component", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.count("*").alias("components"))
         .where("components > 1")
-        .select("band", "key", "main.component", F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("strips"))
-        .withColumnRenamed("component", "main")
+        .select("band", "key", F.col("main.component").alias("main"), pieces(F.col("n"), F.col("size")).alias("blocks"), pieces(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("strips"))
     )
-    rows = placed.join(open_buckets, ["band", "key"]).join(signed.drop("digest"), "id")
+    rows = placed.join(stored(open_buckets, "near-open"), ["band", "key"]).join(signed.select("id", "signature", "sketch"), "id")
     strip, block = F.pmod(F.xxhash64("id", F.lit(1)), "strips"), F.pmod(F.xxhash64("id", F.lit(2)), "blocks")
     one = rows.where("component != main").select("*", F.lit(0).alias("side"), strip.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
     other = rows.select("*", F.lit(1).alias("side"), F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("i"), block.alias("j"))
@@ -233,7 +187,7 @@ def _across(members: DataFrame, signed: DataFrame, links: DataFrame, bounds: lis
         .groupBy("band", "key", "i", "j")
         .agg(F.collect_list(F.struct("id", "component", "side", "n_shingles", "signature", "sketch")).alias("cell"))
     )
-    return cells.select("band", "cell").mapInArrow(run, "a long, b long")
+    return stored(cells.select("band", "cell").mapInArrow(run, "a long, b long"), "near-across", 16)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-5) -> DataFrame:
@@ -248,20 +202,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     together.  An empty table gives an empty result.
     """
     bounds = least_matches(percent / 100, miss)
-    signed = checkpoint(_sign(docs, width), "near-signed")
+    signed = stored(_sign(docs, width), "near-signed")
     same = [F.first(c).alias(c) for c in ("n_shingles", "signature", "sketch")]
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), *same)
-    classes = checkpoint(classes, "near-classes")
+    classes = stored(classes, "near-classes")
 
     band_keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(F.substring("signature", i * BAND_ROWS + 1, F.lit(BAND_ROWS))))
     banded = classes.select("id", F.posexplode(band_keys).alias("band", "key"))
     shared = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = checkpoint(banded.join(shared, ["band", "key"]), "near-members")
+    members = stored(banded.join(shared, ["band", "key"]), "near-members")
 
-    links = checkpoint(_confirm(_with_centres(members, classes, bounds), docs, width, percent), "near-links")
+    links = confirmed(_with_centres(members, classes, bounds), docs, width, percent)
     for likeliest in (LIKELIEST, None):
         more = _across(members, classes, links, bounds, percent, likeliest)
-        links = checkpoint(links.unionByName(_confirm(more, docs, width, percent)), "near-links")
+        links = links.unionByName(confirmed(more, docs, width, percent))
 
     components = connected_components(links, "a", "b")
     reached = classes.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
@@ -272,6 +226,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without the near-copies: of each group the document with the smallest doc_id stays."""
-    dropped = checkpoint(near_duplicates(docs, width, percent).where("not kept").select("doc_id").distinct(), "near-dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without the near-copies: of each group the document with the smallest doc_id stays.
+
+    Rows without text or without a doc_id stay, and so do all rows repeated
+    under a doc_id that is kept.  An empty table stays empty.
+    """
+    dropped = stored(near_duplicates(docs, width, percent).where("not kept").select("doc_id").distinct(), "near-dropped")
+    return docs.join(dropped, "doc_id", "left_anti")

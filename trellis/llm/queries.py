@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.config import table_path, work_dir
-from trellis.llm import bpe, licences, mixing, near_duplicates, neighbours, privacy, quality, toxicity, url_filter, warc
+from trellis.llm import bpe, licences, mixing, near_duplicates, neighbours, privacy, quality, ranking, similarity_join, toxicity, url_filter, warc, whitening
 from trellis.sources.stages import checkpoint
 
 #: Share of each source in turn, and how often a document may be repeated.
@@ -128,3 +128,18 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     archives = work_dir(spark, "warc")
     index = warc.write_archives(_table(spark, folder, "pages"), archives, CAPTURE_DATE)
     return warc.read_archives(index, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen strongest whitened components of every vector."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), 16)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranking.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 10)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are joined by links of 0.9 or more, by three-word shingles."""
+    return similarity_join.similarity_join(_table(spark, folder, "documents"), width=3, percent=90)

@@ -141,8 +141,8 @@ class StringModel:
     def decide(self, texts: list[str]) -> np.ndarray:
         """Decision value of each string; above 0 is toxic."""
         out = []
-        for start in range(0, len(texts), 20_000):
-            part = texts[start : start + 20_000]
+        for start in range(0, len(texts), 4_000):
+            part = texts[start : start + 4_000]
             row, key, weight = subsequences(part)
             out.append(np.bincount(row, weight * self.table[key], len(part)) + self.bias)
         return np.concatenate([*out, np.empty(0)])
