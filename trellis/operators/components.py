@@ -34,9 +34,11 @@ def connected_components(edges: DataFrame, left: str = "src", right: str = "dst"
     before = _fingerprint(pairs)
     while before[0]:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.min("v").alias("low")).withColumn("low", F.least("u", "low"))
+        # The minima are stored before they are joined: as a plain table they let Spark split the rows of a large star's centre.
+        low = checkpoint(both.groupBy("u").agg(F.min("v").alias("low")).withColumn("low", F.least("u", "low")), "components-low")
         large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        low = large.groupBy("u").agg(F.min("v").alias("low"))
+        large = checkpoint(large, "components-large")
+        low = checkpoint(large.groupBy("u").agg(F.min("v").alias("low")), "components-low")
         small = large.join(low, "u").where("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         pairs = checkpoint(small.unionByName(low.withColumnRenamed("low", "v")).distinct(), "components")
         after = _fingerprint(pairs)
