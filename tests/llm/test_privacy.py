@@ -1,6 +1,9 @@
+import math
 import random
 import re
 
+import pytest
+
 from trellis.llm.privacy import disclosing_terms, find_personal_data, redact
 
 # All addresses and numbers here are made up for the test.
@@ -64,3 +67,33 @@ def test_redaction_joins_overlaps_and_keeps_columns(spark):
     got = sorted((tuple(r) for r in redact(docs).collect()), key=repr)
     assert got == [(1, None, "a"), (2, "", "b"), (3, "ip [PHONE] end", "c"), (3, "ip [PHONE] end", "c"), (4, "é [EMAIL]", "d")]
     assert redact(docs.limit(0)).count() == 0
+
+
+def test_strings_beside_a_disclosing_term_are_secrets(spark):
+    # Made-up keys: the digits of powers in base 16.
+    key = lambda n: f"{(n + 30) ** 31:x}"[:24] + "a1"
+    texts = [f"some words and a token = \"{key(n)}\" then more of them number {n}" for n in range(9)]
+    harmless = [f"see item {key(n + 50)} of list {word}" for n, word in enumerate(("red", "green", "blue", "grey"))]
+    harmless += ["see the item of a list, some words and then more of them"] * 20
+    docs = spark.createDataFrame([*enumerate([*texts, *harmless]), (None, texts[0])], "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in find_personal_data(docs).collect()}
+    for n in range(9):
+        assert found[n] == [("term", "token"), ("secret", key(n))]
+    assert found[None] == found[0]
+    assert all(found[9 + n] == [] for n in range(len(harmless)))
+    clean = {r.text for r in redact(docs).where("doc_id < 9").collect()}
+    assert 'some words and a [TERM] = "[SECRET]" then more of them number 4' in clean
+
+
+def test_disclosure_equals_a_plain_count(spark):
+    texts = [f"so ring phone +1 (555) 010-{n:04d} now or walk." for n in range(20)] + ["ring me by phone or walk now"] * 3 + ["ring the bell now"] * 30
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    words = [w for t in texts for w in re.findall("[a-z]{3,}", t)]
+    beside = [w for t in texts if "+1" in t for w in ("ring", "phone", "now", "walk")]
+    usual = len(beside) / len(words)
+    expected = {}
+    for word in set(beside):
+        share = min(1.0, beside.count(word) / words.count(word))
+        expected[word] = 1 - math.log(share) / math.log(usual)
+    got = {r.term: r.disclosure for r in disclosing_terms(docs, limit=-10.0).where("kind = 'phone'").collect()}
+    assert got == {w: pytest.approx(d) for w, d in expected.items()}

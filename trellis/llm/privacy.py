@@ -11,6 +11,11 @@ against each kind of entity, which finds words like "phone", and against each
 single value, which finds the name that goes with one address.  Terms above
 the limit are replaced like the entities.
 
+Keys and passwords follow no pattern of their own: many harmless strings mix
+letters and digits too.  They are entities all the same for the terms beside
+them.  Where a term such as "token" turns out to disclose such strings, those
+beside it are secrets and are replaced as well.
+
 Everything here is a DataFrame expression.
 """
 
@@ -28,7 +33,9 @@ KINDS = {
     "card": (r"[0-9](?:[\x20-]?[0-9])++", r"[0-9][0-9\x20-]{10}"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 }
-TERM = "term"
+TERM, SECRET = "term", "secret"
+#: Strings that may be secrets: at least 20 characters, letters and digits mixed.
+_MIXED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
 #: Characters beside an entity in which terms count as standing next to it, and the letters that a term needs.
 BESIDE, LETTERS = 24, r"\p{L}{3,32}"
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
@@ -70,15 +77,23 @@ def _entities(text: Column) -> Column:
     return F.array_sort(F.concat(*[of(rank, kind) for rank, kind in enumerate(KINDS)]))
 
 
+def _mixed(text: Column) -> Column:
+    """Spans of the strings that may be secrets."""
+    return F.when(text.rlike(_MIXED), _matches(text, F.lit(_MIXED), SECRET, len(KINDS))).otherwise(F.array().cast(_SPAN))
+
+
 def disclosing_terms(docs: DataFrame, limit: float = 0.9, support: int = 5) -> DataFrame:
     """(term, kind, disclosure) of the terms that disclose entities in ``docs`` (text).
 
     Disclosure is the highest of those for the kind and for its single values.
     A term needs ``support`` different texts in which it stands beside the
     entity, so the copies of one text do not make its words suspicious.
+    Strings that may be secrets count as entities here.
     """
     text = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    spans = text.where(F.col("text").rlike("|".join(hint for _, hint in KINDS.values()))).select("text", F.xxhash64("text").alias("copy"), F.explode(_entities(F.col("text"))).alias("s"))
+    hints = "|".join([*(hint for _, hint in KINDS.values()), _MIXED])
+    entities = F.concat(_entities(F.col("text")), _mixed(F.col("text")))
+    spans = text.where(F.col("text").rlike(hints)).select("text", F.xxhash64("text").alias("copy"), F.explode(entities).alias("s"))
     first = F.greatest(F.col("s.start") - BESIDE, F.lit(0))
     before = F.regexp_extract_all(F.substr("text", first + 1, F.col("s.start") - first), F.lit(rf"(?<=\P{{L}}){LETTERS}(?!\p{{L}})"), F.lit(0))
     after = F.regexp_extract_all(F.substr("text", F.col("s.end") + 1, F.lit(BESIDE)), F.lit(rf"(?<!\p{{L}}){LETTERS}(?=\P{{L}})"), F.lit(0))
@@ -105,28 +120,44 @@ def disclosing_terms(docs: DataFrame, limit: float = 0.9, support: int = 5) -> D
 
 def _with_spans(docs: DataFrame, limit: float, support: int) -> DataFrame:
     """(row, text, spans) for every row of ``docs``."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    terms = checkpoint(disclosing_terms(docs, limit, support).select("term").distinct(), "privacy-terms")
+    text = F.coalesce("text", F.lit(""))
+    # Rows without a doc_id are known by their text.
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("id"), text.alias("text"))
+    terms = disclosing_terms(docs, limit, support).groupBy("term").agg(F.bool_or(F.col("kind") == SECRET).alias("cue"))
+    terms = checkpoint(terms, "privacy-terms")
     entities = _entities(F.col("text"))
     if terms.isEmpty():
         return rows.select("row", "text", entities.alias("spans"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<!\p{{L}}){LETTERS}(?!\p{{L}})"), F.lit(0)))
-    held = rows.select("id", F.explode(words).alias("term")).join(terms, "term").groupBy("id").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("terms"))
+    listed = lambda term: F.array_join(F.array_sort(F.collect_set(term)), "|")
+    held = rows.select("id", F.explode(words).alias("term")).join(terms, "term").groupBy("id")
+    held = held.agg(listed(F.col("term")).alias("terms"), listed(F.when(F.col("cue"), F.col("term"))).alias("cues"))
     held = checkpoint(held.withColumnRenamed("id", "holder"), "privacy-held")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("terms"), F.lit(r")(?!\p{L})"))
-    own = F.when(F.col("terms").isNotNull(), _matches(F.col("text"), pattern, TERM, len(KINDS))).otherwise(F.array().cast(_SPAN))
-    # A term inside an entity needs no span of its own.
-    free = F.filter(own, lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
+
+    def places(terms: str, kind: str, rank: int) -> Column:
+        pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col(terms), F.lit(r")(?!\p{L})"))
+        return F.when(F.length(terms) > 0, _matches(F.col("text"), pattern, kind, rank)).otherwise(F.array().cast(_SPAN))
+
+    def apart(spans: str, others: str) -> Column:
+        """The spans that overlap with none of the others."""
+        return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+
+    beside = lambda s: F.exists("cue_places", lambda c: (s["start"] < c["end"] + BESIDE) & (c["start"] < s["end"] + BESIDE))
     joined = rows.join(held, F.col("id") == F.col("holder"), "left").withColumn("entities", entities)
-    return joined.select("row", "text", F.array_sort(F.concat("entities", free)).alias("spans"))
+    joined = joined.withColumn("cue_places", places("cues", TERM, len(KINDS) + 1))
+    joined = joined.withColumn("mixed", F.when(F.size("cue_places") > 0, _mixed(F.col("text"))).otherwise(F.array().cast(_SPAN)))
+    joined = joined.withColumn("secrets", F.filter(apart("mixed", "entities"), beside)).withColumn("found", F.concat("entities", "secrets"))
+    # A term inside an entity needs no span of its own.
+    joined = joined.withColumn("own", places("terms", TERM, len(KINDS) + 1))
+    return joined.select("row", "text", F.array_sort(F.concat("found", apart("own", "found"))).alias("spans"))
 
 
 def find_personal_data(docs: DataFrame, limit: float = 0.9, support: int = 5) -> DataFrame:
     """(doc_id, spans) for every row of ``docs`` (doc_id, text; other columns are ignored).
 
     spans is sorted by place and holds start, end (code points, end
-    exclusive), kind (``email``, ``ip``, ``card``, ``phone`` or ``term``) and
-    value.  Null and empty texts have no spans, repeated rows have the same,
+    exclusive), kind (``email``, ``ip``, ``card``, ``phone``, ``secret`` or
+    ``term``) and value.  Null and empty texts have no spans, repeated rows have the same,
     and an empty table gives an empty result.
     """
     return _with_spans(docs.select("doc_id", "text"), limit, support).select("row.doc_id", "spans")

@@ -18,11 +18,14 @@ import heapq
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trellis.llm.batches import slices
+from trellis.llm.samples import rows_of_least_hash
 from trellis.sources.stages import checkpoint
 
 #: Widest stretch of a subsequence, how much each character in between counts, and bits of its number.
@@ -38,10 +41,17 @@ _STEPS = [(a, b, c) for a in range(1, SPAN) for b in range(a + 1, SPAN) for c in
 
 
 def strings(text: str) -> set[str]:
-    """The distinct lower-case words of a text; runs of single letters count as one word, and long words are cut into pieces."""
+    """The distinct lower-case words of a text, and again without what is not a letter.
+
+    Runs of single letters count as one word, and long words are cut into pieces.
+    """
     found, letters = set(), []
 
     def add(word: str) -> None:
+        if not word.isalpha():
+            plain = "".join(filter(str.isalpha, word))
+            if len(plain) > 2:
+                add(plain)
         if len(word) > PIECE:
             found.update(word[i : i + PIECE] for i in range(0, len(word) - PIECE // 2, PIECE // 2))
         elif word:
@@ -162,27 +172,46 @@ class StringModel:
             self.bend = self.bend + np.linalg.solve(x.T @ x / 4 + np.eye(TOP + 1), slope)
 
 
-def _describe(docs: DataFrame, model: StringModel, keep: str, worst: bool = False) -> DataFrame:
-    """doc_id, the column ``keep`` and the highest decision values of each text; with ``worst``, their strings too."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+class Reader:
+    """Reads texts with a trained machine and remembers the decision values of their strings."""
+
+    def __init__(self, model: StringModel) -> None:
+        self.model, self.known = model, {}
+
+    def worst(self, texts: list[str | None]) -> tuple[np.ndarray, list[list[str]]]:
+        """The ``TOP`` highest decision values of each text, -2 where it has fewer strings, and these strings."""
+        split = [strings(t or "") for t in texts]
+        wanted = set().union(*split)
+        missing = list(wanted - self.known.keys())
+        if len(self.known) + len(missing) > REMEMBERED:
+            self.known, missing = {}, list(wanted)
+        self.known.update(zip(missing, self.model.decide(missing).tolist(), strict=True))
+        best = [heapq.nlargest(TOP, own, key=self.known.__getitem__) for own in split]
+        return np.array([[*(self.known[s] for s in own), *[-2.0] * (TOP - len(own))] for own in best]).reshape(-1, TOP), best
+
+
+def _split(sample: DataFrame) -> DataFrame:
+    """doc_id, toxic and the strings of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine, known = sent.value, {}
         for batch in slices(batches):
-            texts = [strings(t or "") for t in batch.column("text").to_pylist()]
-            wanted = set().union(*texts)
-            missing = list(wanted - known.keys())
-            if len(known) + len(missing) > REMEMBERED:
-                known, missing = {}, list(wanted)
-            known.update(zip(missing, machine.decide(missing).tolist(), strict=True))
-            best = [heapq.nlargest(TOP, own, key=known.__getitem__) for own in texts]
-            top = [[*(known[s] for s in own), *[-2.0] * (TOP - len(own))] for own in best]
-            columns = [batch.column("doc_id"), batch.column(keep), pa.array(top, pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays([*columns, *([pa.array(best, pa.list_(pa.string()))] if worst else [])], names)
-
-    names = ["doc_id", keep, "top", *["strings"] * worst]
-    kind = dict(docs.dtypes)[keep]
-    return docs.select("doc_id", keep, *["text"] * (keep != "text")).mapInArrow(run, f"doc_id long, {keep} {kind}, top array<double>" + ", strings array<string>" * worst)
+            own = [sorted(strings(t or "")) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(own, pa.list_(pa.string()))], ["doc_id", "toxic", "words"])
+
+    return sample.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"), "text").mapInArrow(run, "doc_id long, toxic int, words array<string>")
+
+
+def _read(sample: DataFrame, model: StringModel) -> pd.DataFrame:
+    """toxic, highest decision values and their strings for each text of a bounded sample."""
+    sent = sample.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(sent.value)
+        for batch in slices(batches):
+            top, best = reader.worst(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(top.tolist(), pa.list_(pa.float64())), pa.array(best, pa.list_(pa.string()))], ["toxic", "top", "strings"])
+
+    return sample.select(F.col("toxic").cast("int"), "text").mapInArrow(run, "toxic int, top array<double>, strings array<string>").toPandas()
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> StringModel | None:
@@ -194,23 +223,21 @@ def fit(docs: DataFrame, labels: DataFrame) -> StringModel | None:
     counted once, or every rare word of theirs would look like an insult.
     Returns None when either kind is missing.
     """
-    labelled = labels.select("doc_id", "toxic").where("doc_id is not null").dropDuplicates(["doc_id"])
-    kinds = [labelled.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCS) for k in (0, 1)]
+    labelled = checkpoint(labels.select("doc_id", "toxic").where("doc_id is not null").dropDuplicates(["doc_id"]), "toxicity-known")
+    kinds = [rows_of_least_hash(labelled.where(F.col("toxic") == k), FIT_DOCS, "doc_id") for k in (0, 1)]
     chosen = checkpoint(kinds[0].unionByName(kinds[1]), "toxicity-labels")
     sample = checkpoint(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-fit")
 
-    words = F.array_distinct(F.split(F.lower("text"), r"\s+"))
     # The smallest hashes over the words are mostly the same for near-copies, and differ between other texts.
-    counted = sample.select("toxic", "doc_id", words.alias("words")).withColumn("copy", F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 3))
+    counted = _split(sample).withColumn("copy", F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 3))
     one_each = counted.groupBy("copy").agg(F.min_by(F.struct("toxic", "words"), "doc_id").alias("d")).select("d.toxic", F.explode("d.words").alias("word"))
-    toxic_docs, clean_docs = (one_each.where(F.col("toxic") == k).groupBy("word").agg(F.count("*").alias(f"n{k}")) for k in (1, 0))
+    times = [F.count(F.when(F.col("toxic") == k, 1)).alias(f"n{k}") for k in (0, 1)]
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not totals.get(0) or not totals.get(1):
         return None
-    words = toxic_docs.join(clean_docs, "word", "full").na.fill(0).where("length(word) between 3 and 32")
-    words = checkpoint(words, "toxicity-words")
+    words = checkpoint(one_each.where("length(word) > 2").groupBy("word").agg(*times), "toxicity-words")
     share = F.col("n1") / float(totals[1]) / ((F.col("n0") + 0.5) / float(totals[0]))
-    telling = words.where((F.col("n1") >= 3) & (share >= 8)).orderBy(F.desc("n1"), "word").limit(FIT_STRINGS // 8)
+    telling = words.where((F.col("n1") >= 3) & (share >= 8)).orderBy(F.desc("n1"), "word").limit(FIT_STRINGS)
     plain = words.where("n0 > 0").where(share < 2).orderBy(F.xxhash64("word"), "word").limit(FIT_STRINGS)
     toxic = {r.word: r.n1 for r in telling.collect()}
     clean = [r.word for r in plain.collect()]
@@ -218,13 +245,29 @@ def fit(docs: DataFrame, labels: DataFrame) -> StringModel | None:
         return None
     model = StringModel(toxic, clean)
     # The most toxic-looking strings of clean documents are the best counterexamples.
-    wrong = _describe(sample.where("toxic = 0"), model, "toxic", worst=True).select("strings").toPandas()["strings"]
+    wrong = _read(sample.where("toxic = 0"), model)["strings"]
     model = StringModel(toxic, sorted({*clean, *(s for own in wrong for s in own if len(s) > 2)} - toxic.keys()))
-    seen = _describe(sample, model, "toxic").toPandas()
+    seen = _read(sample, model)
     model.calibrate(np.stack(seen["top"].to_numpy()), seen["toxic"].to_numpy(float))
     return model
 
 
+def score_rows(docs: DataFrame, model: StringModel | None, columns: list[str]) -> DataFrame:
+    """(row, score) for every row of ``docs``: its ``columns`` (``["*"]`` for all) as a struct, and the toxicity of its text."""
+    source = docs.select(F.struct(*columns).alias("row"), "text")
+    if model is None:
+        return source.select("row", F.lit(0.0).alias("score"))
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(sent.value)
+        for batch in slices(batches):
+            top, _ = reader.worst(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sent.value.score(top))], ["row", "score"])
+
+    return source.mapInArrow(run, T.StructType([source.schema["row"], T.StructField("score", T.DoubleType())]))
+
+
 def score_toxicity(docs: DataFrame, model: StringModel | None) -> DataFrame:
     """(doc_id, score) for every row of ``docs``; score runs from 0 to 1.
 
@@ -232,14 +275,13 @@ def score_toxicity(docs: DataFrame, model: StringModel | None) -> DataFrame:
     without any suspicious string, repeated rows the same score, an empty
     table gives an empty result, and without a model every score is 0.
     """
-    if model is None:
-        return docs.select(F.col("doc_id").cast("long"), F.lit(0.0).alias("score"))
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    return score_rows(docs, model, ["doc_id"]).select(F.col("row.doc_id").cast("long").alias("doc_id"), "score")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            top = batch.column("top").values.to_numpy().reshape(-1, TOP)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sent.value.score(top))], ["doc_id", "score"])
 
-    described = _describe(docs.select(F.col("doc_id").cast("long"), "text", F.lit(0).alias("part")), model, "part")
-    return described.mapInArrow(run, "doc_id long, score double")
+def drop_toxic(docs: DataFrame, model: StringModel | None, limit: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``, with all their columns.
+
+    Each row is judged by itself, so one without a doc_id can go too.  Null and
+    empty texts stay, as does everything without a model.
+    """
+    return score_rows(docs, model, ["*"]).where(F.col("score") < limit).select("row.*")
