@@ -5,13 +5,12 @@ that keeps the smallest (rank, place) of every subtree.  The root is the next
 merge: the leftmost of the lowest rank.  A merge changes three leaves, each in
 logarithmic time, so a piece of n characters takes n log n steps however long
 it is.  The trees of all short pieces of a batch are updated together with
-NumPy; long pieces have a tree of their own.  A worker remembers the words it
+NumPy; long pieces have a tree of their own.  A task remembers the words it
 has encoded.
 """
 
 from __future__ import annotations
 
-import functools
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -24,8 +23,8 @@ from pyspark.sql import functions as F
 
 from trellis.llm.batches import slices
 
-#: Words that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Characters of the words that a task remembers before it starts afresh.
+REMEMBERED = 2_000_000
 #: Leaves of the trees that are updated together; a power of two.
 SHORT = (8, 16, 32)
 _NONE = 1 << 62
@@ -108,8 +107,9 @@ class WordBpe:
         letters = byte_characters()
         self.inner = np.array([self.ids[x] for x in letters], np.int64)
         self.last = np.array([self.ids[x + self.suffix] for x in letters], np.int64)
-        self.packed: dict[str, bytes] = {}
-        self.decoded: dict[str, str] = {}
+        self.packed: dict[str, bytes]
+        self.decoded: dict[str, str]
+        self.forget()
 
     def _leaves(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
         """(rank, place) of pairs of symbols as one number; symbols below 0 are ends and pair with nothing."""
@@ -195,14 +195,20 @@ class WordBpe:
             self.decoded[word] = " ".join([decoded[p] for p in own])
             start = end
 
+    def forget(self) -> None:
+        """Drop the remembered words."""
+        self.packed, self.decoded, self.held = {}, {}, 0
+
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """Each text's ids, packed as little-endian unsigned 32-bit integers, and the text that they decode to."""
         split = [[w for w in regex.split(f"[{_SPACE}]+", t) if w] if _SEPARATORS.search(t) else t.split() for t in texts]
         wanted = set().union(*split)
         missing = wanted - self.packed.keys()
-        if len(self.packed) + len(missing) > REMEMBERED:
-            self.packed, self.decoded, missing = {}, {}, wanted
+        if self.held + sum(map(len, missing)) > REMEMBERED:
+            self.forget()
+            missing = wanted
         self._learn(missing)
+        self.held += sum(map(len, missing))
         packed, decoded = self.packed, self.decoded
         return [(b"".join([packed[w] for w in words]), " ".join([decoded[w] for w in words])) for words in split]
 
@@ -211,11 +217,6 @@ class WordBpe:
         return " ".join([self.tokens[i] for i in ids])
 
 
-@functools.lru_cache(2)
-def _coder(definition: str) -> WordBpe:
-    return WordBpe(definition)
-
-
 def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """(doc_id, ids, decoded) for every row of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -229,7 +230,8 @@ def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(definition.value)
+        # Each task has a coder of its own: what a worker kept would be missing to the jobs that it serves next.
+        coder = WordBpe(definition.value)
         for batch in slices(batches):
             coded = coder.encode([text or "" for text in batch.column(1).to_pylist()])
             columns = [batch.column(0), pa.array([c[0] for c in coded], pa.binary()), pa.array([c[1] for c in coded], pa.string())]

@@ -36,7 +36,8 @@ PIECE = 32
 FIT_DOCS, FIT_STRINGS, LANDMARKS = 3_000, 8_000, 300
 #: Decision values that describe a document, highest first.
 TOP = 3
-REMEMBERED = 300_000
+#: Strings that a task remembers before it starts afresh.
+REMEMBERED = 150_000
 _STEPS = [(a, b, c) for a in range(1, SPAN) for b in range(a + 1, SPAN) for c in range(b + 1, SPAN)]
 
 
