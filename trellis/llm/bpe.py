@@ -11,6 +11,7 @@ has encoded.
 
 from __future__ import annotations
 
+import copy
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from trellis.llm.batches import slices
 
 #: Characters of the words that a task remembers before it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 #: Leaves of the trees that are updated together; a power of two.
 SHORT = (8, 16, 32)
 _NONE = 1 << 62
@@ -227,11 +228,12 @@ def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     called, and sent to the executors; its size does not depend on ``docs``.
     """
     with open(vocabulary_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        sent = docs.sparkSession.sparkContext.broadcast(WordBpe(file.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Each task has a coder of its own: what a worker kept would be missing to the jobs that it serves next.
-        coder = WordBpe(definition.value)
+        # Each task remembers words of its own: what a worker kept would be missing to the jobs that it serves next.
+        coder = copy.copy(sent.value)
+        coder.forget()
         for batch in slices(batches):
             coded = coder.encode([text or "" for text in batch.column(1).to_pylist()])
             columns = [batch.column(0), pa.array([c[0] for c in coded], pa.binary()), pa.array([c[1] for c in coded], pa.string())]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trellis.config import table_path, work_dir
 from trellis.llm import bpe, licences, mixing, near_duplicates, neighbours, privacy, quality, ranking, similarity_join, toxicity, url_filter, warc, whitening
+from trellis.llm.batches import stored
 from trellis.sources.stages import checkpoint
 
 #: Share of each source in turn, and how often a document may be repeated.
@@ -70,21 +71,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 
-def training_tokens(docs: DataFrame) -> DataFrame:
+def training_tokens(docs: DataFrame, with_ids: bool = True) -> DataFrame:
     """Token ids of every text (little-endian unsigned 32-bit integers), their number, and digests of them and of what they decode to."""
     coded = bpe.encode_texts(docs, vocabulary_file())
-    return coded.select(
-        "doc_id",
-        "ids",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digests = [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
+    return stored(coded.select("doc_id", *["ids"] * with_ids, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), *digests), "tokens")
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Number of tokens of every text and digests of its ids and of what they decode to."""
-    return training_tokens(docs).drop("ids")
+    return training_tokens(docs, with_ids=False)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trellis.llm.batches import slices
+from trellis.llm.batches import slices, stored
 from trellis.llm.samples import rows_of_least_hash
 from trellis.sources.stages import checkpoint
 
@@ -266,7 +266,7 @@ def score_rows(docs: DataFrame, model: StringModel | None, columns: list[str]) -
             top, _ = reader.worst(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sent.value.score(top))], ["row", "score"])
 
-    return source.mapInArrow(run, T.StructType([source.schema["row"], T.StructField("score", T.DoubleType())]))
+    return stored(source.mapInArrow(run, T.StructType([source.schema["row"], T.StructField("score", T.DoubleType())])), "toxicity-scores")
 
 
 def score_toxicity(docs: DataFrame, model: StringModel | None) -> DataFrame:
