@@ -83,6 +83,9 @@ def test_stages_belong_to_their_input(spark, scratch):
     partitions.bfs_state(graph((1, 2), (2, 3)), stage_dir=f"{scratch}/bfs", seeds=1)
     with pytest.raises(ValueError, match="different input"):
         partitions.bfs_state(graph((1, 2), (2, 4)), stage_dir=f"{scratch}/bfs", seeds=1)
+    # The label partition of the same graph has the same seed and edges, but a seed 0 may not send.
+    with pytest.raises(ValueError, match="different input"):
+        partitions.label_state(graph((1, 2), (2, 3)), stage_dir=f"{scratch}/bfs", per_file=1)
     cells = lambda v: spark.createDataFrame([(0, 0, v)], "i BIGINT, j BIGINT, v DOUBLE")
     matrices.finish_product(spark, cells(2.0), cells(3.0), f"{scratch}/product")
     with pytest.raises(ValueError, match="different input"):

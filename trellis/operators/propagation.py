@@ -135,12 +135,14 @@ def spread_labels(
     seed whose label is 0).  With ``max_rounds=None`` the run goes on until
     a round labels no new vertex.  Rounds already committed in
     ``stage_dir`` are read back, not recomputed; a folder that holds the
-    rounds of other seeds or edges is an error.
+    rounds of other seeds or edges, or of another ``sender_filter`` by name, is
+    an error.
     """
     spark = seeds.sparkSession
     if stage_dir:
         laid_out = edges.edges if isinstance(edges, SaltedEdges) else edges
-        commits.claim(spark, stage_dir, commits.fingerprint(seeds.select("id").distinct()) + commits.fingerprint(laid_out.select("src", "dst")))
+        rule = sender_filter.__name__ if sender_filter else "all send"
+        commits.claim(spark, stage_dir, commits.fingerprint(seeds.select("id").distinct()) + commits.fingerprint(laid_out.select("src", "dst")) + rule)
     stage_dir = stage_dir or work_dir(spark, "labels")
     done = completed_rounds(spark, stage_dir) if resume else -1
     if done < 0:
@@ -189,7 +191,12 @@ def partition_sizes(state: DataFrame, unreached_label: int | None = -1) -> DataF
 
 def block_label(value: int) -> Callable[[DataFrame], DataFrame]:
     """Sender filter dropping vertices that carry ``value`` as their label."""
-    return lambda frontier: frontier.where(F.col("label") != value)
+
+    def others_send(frontier: DataFrame) -> DataFrame:
+        return frontier.where(F.col("label") != value)
+
+    others_send.__name__ = f"all but label {value} send"
+    return others_send
 
 
 def edge_cut(edges: DataFrame, state: DataFrame) -> DataFrame:
