@@ -170,3 +170,31 @@ def test_edge_cut(spark):
     e = edges(spark, [(1, 2), (1, 2), (2, 3), (3, 4)])
     state = spark.createDataFrame([(1, 1, 0), (2, 1, 1), (3, 3, 0), (4, None, None)], "id BIGINT, label BIGINT, depth INT")
     assert rows(G.edge_cut(e, state)) == [(1, 1, 2), (1, 3, 1)]
+
+
+def shuffles(plan) -> int:
+    """Shuffles in a physical plan, without those that filled its persisted frames."""
+    children = plan.children()
+    own = plan.getClass().getSimpleName() == "ShuffleExchangeExec"
+    return own + sum(shuffles(children.apply(i)) for i in range(children.size()))
+
+
+def test_rounds_leave_labelled_vertices_in_place(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    held = G.LabelledVertices(spark.range(100).selectExpr("id", "id AS label"))
+    for r in range(1, 12):
+        assert held.add(spark.range(100 * r, 100 * r + 100).selectExpr("id", "id AS label")) == 100
+    assert len(held.frames) <= G.HELD_APART
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        offers = spark.range(2000).selectExpr("id % 1300 AS dst", "id AS label")
+        best = held.best_offers(offers)
+        assert rows(best) == [(i, i + 1300 if i < 700 else i) for i in range(1200, 1300)]
+        # The offers are the only rows that move.
+        assert shuffles(best._jdf.queryExecution().executedPlan()) == 1
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+        held.release()

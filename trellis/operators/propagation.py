@@ -12,22 +12,31 @@ stage directory: the state after round ``r`` is the union of rounds ``0..r``.
 This cuts the lineage each round, lets a stopped run resume from its last
 committed round, and leaves each round's write proportional to the
 vertices it labelled, not to the whole graph.
+
+The labelled vertices also stay on the executors, dealt by id.  The offers of
+a round are grouped by the same ids, so they meet them in place: a round
+shuffles its frontier and its offers, never the vertices labelled before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trellis.config import work_dir
 from trellis.operators.adjacency import adjacency_to_edges
-from trellis.operators.skew import SaltedEdges, salt_edges
+from trellis.operators.skew import SaltedEdges, repeat, salt_edges, split_keys, spread
 from trellis.sources import commits
+from trellis.sources.stages import checkpoint
 
 STATE_SCHEMA = "id BIGINT, label BIGINT, depth INT"
+#: Rounds whose vertices are held apart before they are merged into one frame.
+HELD_APART = 8
 
 
 # ---------------------------------------------------------------- seeds
@@ -120,6 +129,45 @@ def read_state(spark: SparkSession, stage_dir: str, through: int) -> DataFrame:
     return spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
 
+class LabelledVertices:
+    """Labelled vertices (id, label) held on the executors, hash-partitioned by id.
+
+    Each round adds its own vertices, which are shuffled once, then.  Lost
+    blocks are read again from the committed rounds.
+    """
+
+    def __init__(self, vertices: DataFrame) -> None:
+        self.frames: list[DataFrame] = []
+        self.add(vertices)
+
+    def add(self, vertices: DataFrame) -> int:
+        """Hold ``vertices`` too and return their number."""
+        partitions = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if len(self.frames) == HELD_APART:
+            # The frames are dealt alike, so this moves no rows.  Spark would dissolve a
+            # bare union in the next one and miss the merged frame; the filter prevents that.
+            merged, apart = self.all().where("id IS NOT NULL").persist(StorageLevel.MEMORY_AND_DISK), self.frames
+            merged.count()
+            self.frames = [merged]
+            for frame in apart:
+                frame.unpersist()
+        self.frames.append(vertices.select("id", "label").repartition(partitions, "id").persist(StorageLevel.MEMORY_AND_DISK))
+        # Counting fills the frame; only then is its partitioning known to later joins.
+        return self.frames[-1].count()
+
+    def all(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, self.frames)
+
+    def best_offers(self, offers: DataFrame) -> DataFrame:
+        """(id, label): the largest label offered (dst, label) to each vertex that has none yet."""
+        best = offers.groupBy(F.col("dst").alias("id")).agg(F.max("label").alias("label"))
+        return best.join(self.all().select("id"), "id", "left_anti")
+
+    def release(self) -> None:
+        for frame in self.frames:
+            frame.unpersist()
+
+
 def spread_labels(
     seeds: DataFrame,
     edges: DataFrame | SaltedEdges,
@@ -153,20 +201,21 @@ def spread_labels(
         done = 0
     owned = not isinstance(edges, SaltedEdges)
     salted = salt_edges(edges, dedupe=True) if owned else edges
+    r = done if max_rounds is None else min(done, max_rounds)
+    held = LabelledVertices(read_state(spark, stage_dir, r))
     try:
-        r = done if max_rounds is None else min(done, max_rounds)
         frontier = read_round(spark, stage_dir, r)
-        while (max_rounds is None or r < max_rounds) and not frontier.isEmpty():
+        more = not frontier.isEmpty()
+        while more and (max_rounds is None or r < max_rounds):
             senders = sender_filter(frontier) if sender_filter else frontier
-            offers = salted.join(senders.select("id", "label"))
-            best = offers.groupBy(F.col("dst").alias("id")).agg(F.max("label").alias("label"))
-            labelled = read_state(spark, stage_dir, r).select("id")
-            new = best.join(labelled, "id", "left_anti").select("id", "label", F.lit(r + 1).cast("int").alias("depth"))
-            commits.commit(new, stage_dir, _round(r + 1))
+            new = held.best_offers(salted.join(senders.select("id", "label")))
             r += 1
+            commits.commit(new.withColumn("depth", F.lit(r).cast("int")), stage_dir, _round(r))
             frontier = read_round(spark, stage_dir, r)
+            more = r != max_rounds and held.add(frontier) > 0
         return read_state(spark, stage_dir, r)
     finally:
+        held.release()
         if owned:
             salted.release()
 
@@ -203,15 +252,16 @@ def edge_cut(edges: DataFrame, state: DataFrame) -> DataFrame:
     """(from_label, to_label, edges) over edges whose two ends are labelled.
 
     Edges are counted per (src, dst) pair first, so repeated and popular
-    pairs are single rows before the two lookups of their labels.
+    pairs are single rows before the two lookups of their labels.  Vertices
+    with very many edges are split in both lookups.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
-    labels = state.where(F.col("label").isNotNull()).select("id", "label")
-    joined = (
-        pairs.join(labels.withColumnRenamed("id", "src").withColumnRenamed("label", "from_label"), "src")
-        .join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "to_label"), "dst")
-    )
-    return joined.groupBy("from_label", "to_label").agg(F.sum("n").cast("bigint").alias("edges"))
+    rows = checkpoint(edges.groupBy("src", "dst").agg(F.count("*").alias("n")), "edge-pairs")
+    labels = checkpoint(state.where(F.col("label").isNotNull()).select("id", "label"), "edge-labels")
+    splits = {end: split_keys(rows, end) for end in ("src", "dst")}
+    for end, other, label in (("src", "dst", "from_label"), ("dst", "src", "to_label")):
+        ends = repeat(labels.toDF(end, label), end, splits[end])
+        rows = spread(rows, end, other, splits[end]).join(ends, [end, "salt"]).drop("salt")
+    return rows.groupBy("from_label", "to_label").agg(F.sum("n").cast("bigint").alias("edges"))
 
 
 def reach_per_depth(state: DataFrame) -> DataFrame:
