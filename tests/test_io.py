@@ -7,12 +7,13 @@ from tests.conftest import rows
 from trellis.plans import catalog as CP
 from trellis.plans import degrees as DP
 from trellis.plans import matrices as MP
-from trellis.sources import storage
 from trellis.sources import catalog as C
+from trellis.sources import commits, storage
 from trellis.sources import delimited as W
+from trellis.sources import lines as L
 from trellis.sources.tables import EDGES
 from trellis.streaming import jobs as J
-from trellis.streaming.common import file_stream
+from trellis.streaming.common import append_changes, file_stream, latest, read_keyed
 
 
 def test_delimited_round_trip_and_existing_folder(spark, scratch):
@@ -143,3 +144,34 @@ def test_partition_jobs_over_text(spark, scratch):
     write_text(spark, f"{scratch}/bad", ["1,2", "2,x"])
     with pytest.raises(Exception, match="invalid adjacency line"):
         partitions.run_label_partition_strict(spark, f"{scratch}/bad", f"{scratch}/lp2")
+
+
+def test_keyed_tables_append_only_changed_keys(spark, scratch):
+    table = ("k BIGINT, v STRING, n BIGINT", ["k"], {"v": latest("v"), "n": "sum(n)"})
+    apply = append_changes(scratch, *table, fold_every=3)
+    batches = [[(k, "a", 1) for k in range(1000)], [(7, "b", 1), (None, "c", 1)], [(7, None, 1)], [(8, "d", 1)]]
+    for number, changed in enumerate(batches):
+        batch = spark.createDataFrame(changed, table[0])
+        apply(batch, number)
+        apply(batch, number)  # Replayed after a restart.
+    written = {n: spark.read.parquet(commits.committed(spark, scratch, n)).count() for n in commits.committed_names(spark, scratch)}
+    assert written == {"changes-0": 1000, "changes-1": 2, "changes-2": 1, "full-2": 1001, "changes-3": 1}
+    got = {r.k: (r.v, r.n) for r in read_keyed(spark, scratch, *table).collect()}
+    assert len(got) == 1001
+    assert (got[6], got[7], got[8], got[None]) == (("a", 1), (None, 3), ("d", 2), ("c", 1))
+
+
+def test_places_of_text_lines_sort_like_line_numbers(spark, scratch):
+    write_text(spark, f"{scratch}/in", [str(n) for n in range(5000)])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        lines = L.read_lines(spark, f"{scratch}/in")
+        assert lines.rdd.getNumPartitions() > 5
+        ordered = lines.orderBy("file", "line_no").collect()
+        assert [r.line for r in ordered] == [str(n) for n in range(5000)]
+        assert L.line_number(lines, ordered[3456].file, ordered[3456].line_no) == 3457
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and plan.count("FileScan") == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -2,42 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trellis.config import work_dir
 from trellis.sources import lines as L
 from trellis.sources.tables import read_lines_of, read_table
 
 
-def ingest_edge_lines(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
-    """Valid edge lines written as a Parquet table and invalid ones, with reasons, to a quarantine."""
-    classified = L.classify_edge_lines(lines).persist()
-    try:
-        classified.where("reason IS NOT NULL").select("file", "line_no", "line", "reason").write.parquet(quarantine_dir)
-        classified.where("reason IS NULL").select("file", "line_no", "src", "dst").write.parquet(table_dir)
-    finally:
-        classified.unpersist()
-    return lines.sparkSession.read.parquet(table_dir)
+def store_lines(classified: DataFrame, reason: Column, columns: list[str], folder: str) -> DataFrame:
+    """Store classified lines once, in ``folder``, and return the valid ones, read back.
 
+    ``folder/kind=valid`` gets ``columns`` of the lines whose ``reason`` is null,
+    ``folder/kind=rejected`` the text and reason of the others.
+    """
+    ok = reason.isNull()
+    values = [c for c in columns if c not in ("file", "line_no")]
+    stored = classified.select(
+        "file", "line_no", *(F.when(ok, F.col(c)).alias(c) for c in values),
+        F.when(~ok, F.col("line")).alias("line"), reason.alias("reason"), F.when(ok, "valid").otherwise("rejected").alias("kind"),
+    )
+    stored.write.partitionBy("kind").parquet(folder)
+    return classified.sparkSession.read.schema(stored.schema).parquet(folder).where("kind = 'valid'").select(*columns)
 
-def _quarantined(spark: SparkSession, classified: DataFrame, valid_cols, reason: str, name: str) -> DataFrame:
-    """Write the invalid lines of ``classified`` to a quarantine folder and return the valid rows."""
-    from pyspark.sql import functions as F
 
-    classified = classified.persist()
-    try:
-        path = work_dir(spark, name)
-        classified.where(~F.col("valid")).select("file", "line_no", "line", F.lit(reason).alias("reason")).write.parquet(path)
-        out = f"{path}-rows"
-        classified.where("valid").select(*valid_cols).write.parquet(out)
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(out)
+def _store_flagged(spark: SparkSession, classified: DataFrame, columns: list[str], reason: str, name: str) -> DataFrame:
+    """:func:`store_lines` for lines with a flag ``valid`` and one reason for all others."""
+    return store_lines(classified, F.when(~F.coalesce("valid", F.lit(False)), reason), columns, work_dir(spark, name))
 
 
 def edge_lines_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     run = work_dir(spark, "edge_lines")
-    return ingest_edge_lines(read_lines_of(spark, base_dir, "edges"), f"{run}/edges", f"{run}/quarantine")
+    classified = L.classify_edge_lines(read_lines_of(spark, base_dir, "edges"))
+    return store_lines(classified, F.col("reason"), ["file", "line_no", "src", "dst"], run)
 
 
 def edge_lines_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,21 +43,19 @@ def edge_lines_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def adjacency_lines_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     classified = L.classify_adjacency_lines(read_lines_of(spark, base_dir, "adjacency"))
-    return _quarantined(spark, classified, ["file", "line_no", "id", "adjacent"], "not_an_adjacency_line", "adjacency_lines")
+    return _store_flagged(spark, classified, ["file", "line_no", "id", "adjacent"], "not_an_adjacency_line", "adjacency_lines")
 
 
 def matrix_lines_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     classified = L.classify_matrix_lines(read_lines_of(spark, base_dir, ["matrix_m", "matrix_n"])).withColumn(
         "matrix", F.when(F.col("dataset") == "matrix_m", "M").otherwise("N")
     )
-    return _quarantined(spark, classified, ["file", "line_no", "matrix", "i", "j", "v"], "not_a_matrix_entry", "matrix_lines")
+    return _store_flagged(spark, classified, ["file", "line_no", "matrix", "i", "j", "v"], "not_a_matrix_entry", "matrix_lines")
 
 
 def point_lines_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     classified = L.classify_point_lines(read_lines_of(spark, base_dir, "points"))
-    return _quarantined(spark, classified, ["file", "line_no", "x", "y"], "not_a_point", "point_lines")
+    return _store_flagged(spark, classified, ["file", "line_no", "x", "y"], "not_a_point", "point_lines")
 
 
 def centroid_lines_parse(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Raw text lines and the parsers of the edge, adjacency, matrix and point formats.
 
-A *lines frame* has columns ``file STRING, line_no BIGINT, line STRING``; it
-comes from :func:`read_lines` over text files or from a stored table of raw
-lines.  Each parser returns typed rows for the valid lines and, where the
+A *lines frame* has columns ``file``, ``line_no`` and ``line``.  In a stored
+table of raw lines ``line_no`` is a number; :func:`read_lines` gives the place
+of the line in its text file instead, which sorts in the same order.  Each parser returns typed rows for the valid lines and, where the
 format calls for it, a quarantine frame of the invalid lines with a reason.
 All checks are column expressions, so parsing is one narrow projection.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -17,33 +17,29 @@ from trellis.functions import parsing as P
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files into (file, line_no, line), line numbers from 1 per file.
+    """Read text files into (file, line_no, line) in one scan.
 
     Only '\\n' ends a line, so carriage returns stay in the text.  Text files
-    carry no row index, so each split is numbered by its position in the
-    scan (``monotonically_increasing_id`` counts rows within a task) and
-    offset by the line counts of the earlier splits of the same file; the
-    offset table has one row per split, not per line.
+    carry no row index, and counting all earlier lines would take a second
+    scan.  ``line_no`` is therefore a struct of the byte at which the line's
+    split starts and the line's rank in the task that reads this split.  It
+    sorts like the line number; :func:`line_number` counts the number itself.
     """
-    raw = (
-        spark.read.option("lineSep", "\n").text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("mid"),
-            F.col("value").alias("line"),
-        )
-    )
-    splits = raw.groupBy("file", "block").agg(F.min("mid").alias("first"), F.count("*").alias("n"))
-    by_file = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(by_file), F.lit(0)))
-    return raw.join(splits, ["file", "block"]).select(
-        "file",
-        (F.col("offset") + (F.col("mid") - F.col("first")) + 1).alias("line_no"),
-        "line",
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("rank")).alias("line_no"),
+        F.col("value").alias("line"),
     )
 
 
+def line_number(lines: DataFrame, file: str, place: int | Row) -> int:
+    """Number (from 1) of the line of ``file`` at ``place``, a value of its column ``line_no``."""
+    if isinstance(place, int):
+        return place
+    at = F.struct(F.lit(place.block).alias("block"), F.lit(place.rank).alias("rank"))
+    return lines.where((F.col("file") == file) & (F.col("line_no") <= at)).count()
+
+
 def require_valid(lines: DataFrame, ok: Column, what: str) -> None:
     """Fail with the position of the first line where ``ok`` is not true.
 
@@ -54,7 +50,8 @@ def require_valid(lines: DataFrame, ok: Column, what: str) -> None:
     """
     bad = lines.where(~F.coalesce(ok, F.lit(False))).select("file", "line_no").limit(1).collect()
     if bad:
-        raise ValueError(f"invalid {what} line {bad[0]['file']}:{bad[0]['line_no']}")
+        file, place = bad[0]
+        raise ValueError(f"invalid {what} line {file}:{line_number(lines, file, place)}")
 
 
 # ---------------------------------------------------------------- edges
@@ -270,8 +267,3 @@ def profile_lines(lines: DataFrame) -> DataFrame:
         F.min(pieces).cast("bigint").alias("min_fields"),
         F.max(pieces).cast("bigint").alias("max_fields"),
     )
-
-
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Write rejected lines (file, line_no, line, reason) as a Parquet folder."""
-    rejects.write.mode("errorifexists").parquet(path)

@@ -1,4 +1,9 @@
-"""Stream sources, versioned tables kept by micro-batches, and running a query to the end of its input."""
+"""Stream sources, keyed tables kept by micro-batches, and running a query to the end of its input.
+
+A keyed table is a log of changes: every batch appends only the rows of the
+keys that it touched, and a reader combines the rows of each key.  At intervals
+the log is folded into a full table, from which later reads start.
+"""
 
 from __future__ import annotations
 
@@ -31,57 +36,59 @@ def run_to_end(writer: DataStreamWriter, checkpoint_dir: str) -> None:
         raise query.exception()
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    return sorted(int(n[1:]) for n in commits.committed_names(spark, table_dir) if n.startswith("v"))
-
-
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version of a versioned table (older than ``before`` if given)."""
-    versions = [v for v in _versions(spark, table_dir) if before is None or v < before]
-    return spark.read.parquet(commits.committed(spark, table_dir, f"v{versions[-1]}")) if versions else None
+#: Batch that a row of a keyed table's log comes from.
+BATCH = "_batch"
+#: Batches whose changes are read one by one before they are folded into a full table.
+FOLD_EVERY = 20
 
 
-def read_versioned(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    current = latest_version(spark, table_dir)
-    return current if current is not None else spark.createDataFrame([], schema)
+def latest(column: str) -> str:
+    """Combining rule: the value of the newest change, which may be null."""
+    return f"max_by(struct({column}), {BATCH}).{column}"
 
 
-def write_version(batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Commit the table version of ``batch_id``; a batch already committed is not applied again."""
-    commits.commit(batch, table_dir, f"v{batch_id}")
+def read_keyed(spark: SparkSession, table_dir: str, schema: str, keys: Sequence[str], combine: dict[str, str],
+               through: int | None = None) -> DataFrame:
+    """The keyed table of ``schema`` as it stood after batch ``through`` (by default the newest).
 
-
-def upsert_batch(table_dir: str, keys: Sequence[str], merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
-    """A ``foreachBatch`` function keeping a table keyed by ``keys`` in write-once versions.
-
-    ``merge(previous, batch)`` returns the new full table; the previous
-    table is the newest committed version older than the batch.  A batch
-    replayed after a restart finds its version committed and is skipped.
+    ``combine`` has the SQL aggregate that makes each other column from the rows
+    of a key; null is a key like any other.  Rules must give the same when some
+    of the rows were combined before, as sums, maxima and :func:`latest` do.
+    """
+    held: dict[str, list[int]] = {"full": [], "changes": []}
+    for name in commits.committed_names(spark, table_dir):
+        kind, _, batch = name.partition("-")
+        if through is None or int(batch) <= through:
+            held[kind].append(int(batch))
+    start = max(held["full"], default=-1)
+    names = [f"full-{start}"] * (start >= 0) + [f"changes-{b}" for b in sorted(held["changes"]) if b > start]
+    columns = spark.createDataFrame([], schema).columns
+    if not names:
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(f"{schema}, {BATCH} BIGINT").parquet(*(commits.committed(spark, table_dir, n) for n in names))
+    return log.groupBy(*keys).agg(*(F.expr(rule).alias(name) for name, rule in combine.items())).select(*columns)
+
+
+def append_changes(table_dir: str, schema: str, keys: Sequence[str], combine: dict[str, str],
+                   changes: Callable[[DataFrame], DataFrame] | None = None, fold_every: int = FOLD_EVERY):
+    """A ``foreachBatch`` function that appends what a batch changes to a keyed table.
+
+    ``changes`` makes the changed rows from the batch, by default the batch
+    itself.  A batch replayed after a restart finds its changes committed and
+    is not applied again.  Every ``fold_every`` batches the table is written in full.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if commits.committed(spark, table_dir, f"v{batch_id}") is not None:
-            return
-        previous = latest_version(spark, table_dir, before=batch_id)
-        write_version(merge(previous, batch), table_dir, batch_id)
-
-    return apply
 
+        def commit(rows: DataFrame, kind: str) -> None:
+            commits.commit(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), table_dir, f"{kind}-{batch_id}")
 
-def replace_keys(keys: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Merge rule: the batch rows replace the rows with the same key (nulls equal)."""
+        commit(changes(batch) if changes else batch, "changes")
+        if (batch_id + 1) % fold_every == 0:
+            commit(read_keyed(spark, table_dir, schema, keys, combine, through=batch_id), "full")
 
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if previous is None:
-            return batch
-        cond = None
-        for k in keys:
-            c = previous[k].eqNullSafe(batch[k])
-            cond = c if cond is None else cond & c
-        return previous.join(batch, cond, "left_anti").unionByName(batch)
-
-    return merge
+    return apply
 
 
 def with_state_store(spark: SparkSession, provider: str | None):

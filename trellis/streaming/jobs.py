@@ -15,28 +15,31 @@ from pyspark.sql import functions as F
 from trellis.operators import kmeans as K
 from trellis.sources import lines as L
 from trellis.sources import commits
-from trellis.streaming.common import (
-    ROCKSDB, both_present, latest_version, read_versioned, replace_keys, run_to_end, upsert_batch,
-    with_state_store, write_version,
+from trellis.streaming.common import ROCKSDB, append_changes, both_present, latest, read_keyed, run_to_end, with_state_store
+
+#: Keyed tables: schema, key and how the changes of a key combine.
+DEGREES = ("src BIGINT, degree BIGINT", ["src"], {"degree": latest("degree")})
+ARRIVALS = ("day DATE, rows BIGINT, edges BIGINT", ["day"], {"rows": latest("rows"), "edges": latest("edges")})
+OUT_DEGREES = (
+    "id BIGINT, rows BIGINT, degree BIGINT, last_added_at TIMESTAMP", ["id"],
+    {"rows": "sum(rows)", "degree": "sum(degree)", "last_added_at": "max(last_added_at)"},
 )
 
-DEGREE_TABLE = "src BIGINT, degree BIGINT"
-
 
 def run_degree_histogram(edges: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
     """Out-degree histogram of a stream of edges.
 
     Per-source degrees live in the query's state store (checkpointed); each
-    batch emits the sources it changed with their new totals, which replace
-    those rows of a per-source table.  The histogram is the table grouped
+    batch emits the sources it changed with their new totals, which are
+    appended to a per-source table.  The histogram is the table grouped
     by degree, so it is exact after any batching and any restart.
     """
     spark = edges.sparkSession
     degrees = edges.groupBy("src").agg(F.count("dst").alias("degree"))
-    writer = degrees.writeStream.outputMode("update").foreachBatch(upsert_batch(table_dir, ["src"], replace_keys(["src"])))
+    writer = degrees.writeStream.outputMode("update").foreachBatch(append_changes(table_dir, *DEGREES))
     with with_state_store(spark, ROCKSDB):
         run_to_end(writer, checkpoint_dir)
-    table = read_versioned(spark, table_dir, DEGREE_TABLE)
+    table = read_keyed(spark, table_dir, *DEGREES)
     return table.groupBy("degree").agg(F.count("*").alias("nodes"))
 
 
@@ -70,38 +73,25 @@ def run_daily_arrivals(edges: DataFrame, table_dir: str, checkpoint_dir: str) ->
     daily = edges.groupBy(utc_day("added_at").alias("day")).agg(
         F.count("*").alias("rows"), F.count(F.when(both_present(), 1)).alias("edges")
     )
-    writer = daily.writeStream.outputMode("update").foreachBatch(upsert_batch(table_dir, ["day"], replace_keys(["day"])))
+    writer = daily.writeStream.outputMode("update").foreachBatch(append_changes(table_dir, *ARRIVALS))
     run_to_end(writer, checkpoint_dir)
-    return read_versioned(spark, table_dir, "day DATE, rows BIGINT, edges BIGINT")
-
-
-OUT_DEGREE_TABLE = "id BIGINT, rows BIGINT, degree BIGINT, last_added_at TIMESTAMP"
+    return read_keyed(spark, table_dir, *ARRIVALS)
 
 
-def merge_out_degrees(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add a batch's per-source counts to the table; new ids are inserted."""
-    part = (
+def out_degree_changes(batch: DataFrame) -> DataFrame:
+    """What a batch of edges adds to each of its sources."""
+    return (
         batch.where(F.col("src").isNotNull())
         .groupBy(F.col("src").alias("id"))
         .agg(F.count("*").alias("rows"), F.count("dst").alias("degree"), F.max("added_at").alias("last_added_at"))
     )
-    if previous is None:
-        return part
-    joined = previous.alias("o").join(part.alias("b"), "id", "full")
-    return joined.select(
-        "id",
-        (F.coalesce("o.rows", F.lit(0)) + F.coalesce("b.rows", F.lit(0))).alias("rows"),
-        (F.coalesce("o.degree", F.lit(0)) + F.coalesce("b.degree", F.lit(0))).alias("degree"),
-        F.greatest("o.last_added_at", "b.last_added_at").alias("last_added_at"),
-    )
 
 
 def run_out_degree_upsert(edges: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
     """Merge every batch of edges into a per-source table (rows, degree, last_added_at)."""
-    spark = edges.sparkSession
-    writer = edges.writeStream.foreachBatch(upsert_batch(table_dir, ["id"], merge_out_degrees))
+    writer = edges.writeStream.foreachBatch(append_changes(table_dir, *OUT_DEGREES, changes=out_degree_changes))
     run_to_end(writer, checkpoint_dir)
-    return read_versioned(spark, table_dir, OUT_DEGREE_TABLE)
+    return read_keyed(edges.sparkSession, table_dir, *OUT_DEGREES)
 
 
 def run_nearest_centroid(points: DataFrame, centroids: K.Centroids, out_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -136,5 +126,5 @@ def run_edge_ingest(lines: DataFrame, table_dir: str, quarantine_dir: str, check
 
 __all__ = [
     "run_degree_histogram", "run_edge_dedup", "run_daily_arrivals", "run_out_degree_upsert",
-    "run_nearest_centroid", "run_edge_ingest", "latest_version", "write_version",
+    "run_nearest_centroid", "run_edge_ingest",
 ]
