@@ -7,6 +7,8 @@ from tests.conftest import rows
 from trellis.operators import kmeans as K
 from trellis.operators import matrices as M
 from trellis.operators.pagerank import pagerank
+from trellis.operators.singular import singular_values
+from trellis.plans.matrices import write_singular_values
 
 
 def coo(spark, dense, name):
@@ -119,3 +121,30 @@ def test_hot_inner_index_is_split(spark, hubs):
             if k == k2:
                 expected[i, j] = expected.get((i, j), 0.0) + a * b
     assert {(r.i, r.j): r.v for r in M.multiply(M.factor(e, "M"), M.factor(e, "N")).collect()} == pytest.approx(expected)
+
+
+def test_singular_values_and_vectors_of_a_sparse_matrix(spark, scratch):
+    rng = np.random.default_rng(3)
+    dense = np.where(rng.random((90, 60)) < 0.1, rng.standard_normal((90, 60)), 0)
+    dense[0], dense[5, 5], dense[7, 7] = rng.standard_normal(60), 1e6, 1e6
+    i, j = np.nonzero(dense)
+    cells = [(int(a) * 10, int(b), float(dense[a, b]) / 2) for a, b in zip(i, j, strict=True)] * 2
+    frame = spark.createDataFrame([*cells, (3, 3, None), (3, 3, float("nan")), (4, 4, float("inf"))], "i BIGINT, j BIGINT, v DOUBLE")
+    got = write_singular_values(frame, 10, f"{scratch}/left", f"{scratch}/right").collect()
+    expected = np.linalg.svd(dense, compute_uv=False)[:10]
+    assert [r.rank for r in got] == list(range(1, 11))
+    assert [r.value for r in got] == pytest.approx(expected, rel=1e-4)
+    sides = [np.zeros((90, 10)), np.zeros((60, 10))]
+    for side, name, unit in zip(sides, ("left", "right"), (10, 1), strict=True):
+        for r in spark.read.parquet(f"{scratch}/{name}").collect():
+            side[r.id // unit, r["rank"] - 1] = r.x
+        assert np.allclose(side.T @ side, np.eye(10), atol=1e-6)
+    assert np.allclose(np.diag(sides[0].T @ dense @ sides[1]), expected, rtol=1e-4)
+
+
+def test_singular_values_of_small_matrices(spark):
+    values = lambda cells: singular_values(spark.createDataFrame(cells, "i BIGINT, j BIGINT, v DOUBLE"), 10)[0]
+    assert values([]) == []
+    assert values([(1, 1, 2.0), (2, 2, 0.0), (2, 2, 0.0)]) == pytest.approx([2, 0], abs=1e-9)
+    assert values([(i, j, 1.0) for i in range(4) for j in range(3)]) == pytest.approx([12**0.5, 0, 0], abs=1e-9)
+    assert values([(1, 1, 1.0), (1, 1, -1.0), (2, 1, 0.0)]) == [0]

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
+from trellis.operators.cores import core_numbers
 from trellis.operators.kmeans import silhouette
 from trellis.operators.propagation import edge_cut
 from trellis.operators.adjacency import adjacency_to_edges
+from trellis.operators.reach import reachable_pairs
 from trellis.operators.skew import split_keys
 from trellis.operators.strong import strong_components
 from trellis.operators.suggestions import neighbour_suggestions
@@ -35,6 +37,44 @@ def test_triangles_of_a_graph_with_a_hub(spark):
     assert triangle_counts(frame.limit(0)).count() == 0
 
 
+def test_cores_equal_those_left_by_peeling(spark):
+    rng = random.Random(8)
+    hub, chain = [(0, k) for k in range(1, 250)], [(k, k + 1) for k in range(500, 520)]
+    clique = list(combinations(range(300, 309), 2))
+    pairs = [*hub, *chain, (0, 500), *clique, (300, 7)] + [tuple(rng.sample(range(1, 120), 2)) for _ in range(500)]
+    near = {v: set() for p in pairs for v in p}
+    for a, b in pairs:
+        near[a].add(b), near[b].add(a)
+    expected, k = {7000: 0, 8000: 0, 9000: 0}, 0
+    while near:
+        low = [v for v, own in near.items() if len(own) <= k]
+        k += not low
+        for v in low:
+            expected[v] = k
+            for other in near.pop(v):
+                near[other].discard(v)
+    frame = spark.createDataFrame([*pairs, *pairs[:50], *((b, a) for a, b in pairs[:50]), (9000, 9000), (7000, None), (None, 8000)], PAIRS)
+    assert dict(core_numbers(frame).collect()) == expected
+    assert core_numbers(frame.limit(0)).count() == 0
+
+
+def test_reachable_pairs_are_near_the_exact_number(spark):
+    rng = random.Random(9)
+    pairs = [(k, k + 1) for k in range(1000, 1030)] + [(0, k) for k in range(1, 300)] + [tuple(rng.sample(range(600), 2)) for _ in range(900)]
+    out = {v: set() for p in pairs for v in p} | {5000: set()}
+    for a, b in pairs:
+        out[a].add(b)
+    seen, expected = {v: {v} for v in out}, []
+    for _ in range(7):
+        expected.append(sum(map(len, seen.values())))
+        seen = {v: own.union(*(seen[w] for w in out[v])) for v, own in seen.items()}
+    frame = spark.createDataFrame([*pairs, *pairs[:40], (3, 3), (None, 4), (4, None)], PAIRS)
+    got = reachable_pairs(spark.createDataFrame([(5000,), (None,), (0,)], "id BIGINT"), frame, 6)
+    assert [r.hops for r in got.collect()] == list(range(7))
+    assert [r.pairs for r in got.collect()] == pytest.approx(expected, rel=0.1)
+    assert rows(reachable_pairs(frame.limit(0).toDF("id", "x"), frame.limit(0), 1)) == [(0, 0.0), (1, 0.0)]
+
+
 @pytest.mark.parametrize("turned", [False, True])
 def test_strong_components_of_rings_and_chains(spark, turned):
     ring = [(k, (k + 1) % 300) for k in range(300)]
