@@ -127,16 +127,15 @@ def dedup_edges(edges: DataFrame) -> DataFrame:
 def graph_summary(edges: DataFrame) -> DataFrame:
     """One row: rows, null ends, edges, distinct edges, self-loops, repeats, sources, vertices, max out-degree.
 
-    The table is reduced once to distinct rows with their counts and once
-    more to distinct (src, dst) pairs; both reductions are staged below the
-    checkpoint folder, and every figure is then a small aggregate over one
-    of them.  The raw table is shuffled once, however many figures there are.
+    The table is reduced to distinct (src, dst) pairs with their rows and their
+    different rows.  Only these are stored below the checkpoint folder, and
+    every figure is then a small aggregate over them.
     """
     from trellis.sources.stages import checkpoint
 
     spark = edges.sparkSession
-    rows = checkpoint(edges.groupBy("src", "dst", "added_at").agg(F.count("*").alias("n")), "summary-rows")
-    pairs = checkpoint(rows.groupBy("src", "dst").agg(F.sum("n").alias("n")), "summary-pairs")
+    rows = edges.groupBy("src", "dst", "added_at").agg(F.count("*").alias("n"))
+    pairs = checkpoint(rows.groupBy("src", "dst").agg(F.sum("n").alias("n"), F.count("*").alias("different")), "summary-pairs")
     both = F.col("src").isNotNull() & F.col("dst").isNotNull()
     degrees = (
         pairs.where(F.col("src").isNotNull())
@@ -146,15 +145,15 @@ def graph_summary(edges: DataFrame) -> DataFrame:
     def scalar(frame: DataFrame, expr) -> F.Column:
         return F.coalesce(frame.agg(expr).scalar(), F.lit(0)).cast("bigint")
 
-    total = scalar(rows, F.sum("n"))
+    total = scalar(pairs, F.sum("n"))
     return spark.range(1).select(
         total.alias("rows"),
-        scalar(rows, F.sum(F.when(F.col("src").isNull(), F.col("n")))).alias("null_src"),
-        scalar(rows, F.sum(F.when(F.col("dst").isNull(), F.col("n")))).alias("null_dst"),
+        scalar(pairs, F.sum(F.when(F.col("src").isNull(), F.col("n")))).alias("null_src"),
+        scalar(pairs, F.sum(F.when(F.col("dst").isNull(), F.col("n")))).alias("null_dst"),
         scalar(pairs, F.sum(F.when(both, F.col("n")))).alias("edges"),
         scalar(pairs, F.count(F.when(both, 1))).alias("distinct_edges"),
         scalar(pairs, F.sum(F.when(F.col("src") == F.col("dst"), F.col("n")))).alias("self_loops"),
-        (total - scalar(rows, F.count("*"))).alias("repeated_rows"),
+        (total - scalar(pairs, F.sum("different"))).alias("repeated_rows"),
         scalar(degrees, F.count("*")).alias("sources"),
         scalar(vertex_set(pairs.select("src", "dst")), F.count("*")).alias("vertices"),
         scalar(degrees, F.max("degree")).alias("max_out_degree"),
