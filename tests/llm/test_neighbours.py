@@ -41,3 +41,16 @@ def test_longest_prefixes_come_first():
     for k, near in enumerate(forest.candidates(vectors[:20], 1)):
         assert k in near and len(near) < 500
     assert all(len(near) == 500 for near in forest.candidates(vectors[:3], 500))
+
+
+def test_queries_travel_once_per_task_and_meet_all_shards(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(40_000, 4)).astype("f4")
+    frame = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], SCHEMA)
+    found = nearest_neighbours(frame, frame.where("vec_id % 1000 = 0"), 10)
+    # Copies of the queries for every shard would be collected and broadcast by the driver.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.query_id, r.vec_id) for r in found.collect()}
+    asked = range(0, 40_000, 1000)
+    true = {(q, int(i)) for q in asked for i in np.argsort(((vectors.astype(float) - vectors[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(got) == 400 and len(got & true) >= 0.9 * len(true)
