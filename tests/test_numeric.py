@@ -9,6 +9,8 @@ from trellis.operators import matrices as M
 from trellis.operators.pagerank import pagerank
 from trellis.operators.singular import singular_values
 from trellis.plans.matrices import write_singular_values
+from trellis.sources import storage
+from trellis.sources.stages import Latest
 
 
 def coo(spark, dense, name):
@@ -148,3 +150,12 @@ def test_singular_values_of_small_matrices(spark):
     assert values([(1, 1, 2.0), (2, 2, 0.0), (2, 2, 0.0)]) == pytest.approx([2, 0], abs=1e-9)
     assert values([(i, j, 1.0) for i in range(4) for j in range(3)]) == pytest.approx([12**0.5, 0, 0], abs=1e-9)
     assert values([(1, 1, 1.0), (1, 1, -1.0), (2, 1, 0.0)]) == [0]
+
+
+def test_only_the_newest_state_of_a_job_stays_stored(spark):
+    state = Latest("test-latest")
+    first = state.keep(spark.range(3))
+    second = state.keep(first.selectExpr("id + 1 AS id"))
+    assert sorted(r.id for r in second.collect()) == [1, 2, 3]
+    gone, kept = (frame.inputFiles() for frame in (first, second))
+    assert not any(storage.exists(spark, path) for path in gone) and all(storage.exists(spark, path) for path in kept)
