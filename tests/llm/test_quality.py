@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from trellis.llm.quality import IsolationForest, judge_quality, rule_counts, threshold
+from trellis.llm.quality import COUNTS, IsolationForest, fit, judge_quality, rule_counts, threshold
 
 
 def by_hand(text):
@@ -51,3 +51,14 @@ def test_junk_goes_and_clean_texts_stay(spark):
     assert len(kept & set(range(1000, 1040))) <= 4
     assert all(r.kept != r.base_failed for r in judge_quality(docs, labels.limit(0)).collect())
     assert judge_quality(docs.limit(0), labels).count() == 0
+
+
+def test_every_labelled_row_counts(spark):
+    # 30,000 plain rows and a few odd ones, all made up for the test.
+    plain = spark.range(30_000).selectExpr("100L n_words", "500L + id % 50 word_chars", "id % 7 n_symbols", "0L n_dup_lines", "0L n_repeat_words", "1 quality")
+    odd = spark.range(3).selectExpr("100L n_words", "500L word_chars", "400L n_symbols", "0L n_dup_lines", "0L n_repeat_words", "0 quality")
+    forest, limit = fit(plain.unionByName(odd), 100.0)
+    assert forest.norm > 0 and limit <= forest.score(np.array([[5, 0.8, 0, 0]]))[0]
+    assert fit(plain, 100.0)[1] == float("inf") and fit(odd, 100.0)[0] is None
+    rows = plain.union(odd).where("quality = 1").select(*COUNTS).toPandas().to_numpy()
+    assert len(rows) == 30_000 and (forest.score(np.array([[5.2, 0.005, 0, 0]])) < limit).all()
