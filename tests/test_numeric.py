@@ -159,3 +159,21 @@ def test_only_the_newest_state_of_a_job_stays_stored(spark):
     assert sorted(r.id for r in second.collect()) == [1, 2, 3]
     gone, kept = (frame.inputFiles() for frame in (first, second))
     assert not any(storage.exists(spark, path) for path in gone) and all(storage.exists(spark, path) for path in kept)
+
+
+def test_blocks_of_close_points_find_the_same_centroids(spark):
+    rng = np.random.default_rng(4)
+    # Whole coordinates make many exact ties; the last centroids repeat earlier ones.
+    places = rng.integers(0, 40, (6000, 2)).astype(float)
+    c = np.concatenate([rng.integers(0, 40, (50, 2)), np.full((1, 2), 90)]).astype(float)
+    c = np.concatenate([c, c[:5]])
+    points = spark.createDataFrame(places.tolist(), "x DOUBLE, y DOUBLE").coalesce(1)
+    blocks = [np.stack([np.frombuffer(r.xs), np.frombuffer(r.ys)], axis=1) for r in K.by_place(points, block=100).collect()]
+    assert sorted(map(tuple, np.concatenate(blocks))) == sorted(map(tuple, places))
+    assert np.median([np.ptp(b, axis=0).prod() for b in blocks]) < 40 * 40 / 20
+    nearest = K._kernels(100)
+    for part in [*blocks, places, np.array([[np.nan, 1.0], [3.0, 4.0], [np.inf, 0.0]])]:
+        d = np.sqrt((part[:, :1] - c[:, 0]) ** 2 + (part[:, 1:] - c[:, 1]) ** 2)
+        index, dist = nearest(part[:, 0], part[:, 1], c[:, 0], c[:, 1])
+        assert (index == d.argmin(axis=1)).all()
+        assert np.array_equal(dist, d.min(axis=1), equal_nan=True)
