@@ -1,5 +1,6 @@
 """Degrees, adjacency operators and the three partitioners on small graphs built here."""
 
+from pyspark.sql import DataFrameWriter
 import pytest
 
 from tests.conftest import rows
@@ -198,3 +199,23 @@ def test_rounds_leave_labelled_vertices_in_place(spark):
         for key, value in old.items():
             spark.conf.set(key, value)
         held.release()
+
+
+def test_long_chains_are_skipped(spark, monkeypatch):
+    # Seeds 1 and 2; a chain of 100 with a short cut back into the graph, a tie, a circle that nothing reaches, and one behind a seed.
+    pairs = [(1, 10), (2, 10), (2, 11), (11, 12), *((k, k + 1) for k in range(100, 200)), (10, 100), (150, 12), (200, 300), (12, 300), (400, 401), (401, 400), (401, 402), (300, 1)]
+    depth, label, front = {1: 0, 2: 0}, {1: 1, 2: 2}, {1, 2}
+    while front:
+        offers = {}
+        for a, b in pairs:
+            if a in front and b not in depth:
+                offers[b] = max(offers.get(b, 0), label[a])
+        depth |= {b: depth[next(iter(front))] + 1 for b in offers}
+        label |= offers
+        front = set(offers)
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: (writes.append(path), write(self, path, *a, **k))[1])
+    edges = spark.createDataFrame([*pairs, *pairs[:5], (5, 5), (None, 7), (7, None)], "src BIGINT, dst BIGINT")
+    got = {r.id: (r.label, r.depth) for r in G.spread_labels(spark.createDataFrame([(1,), (2,)], "id BIGINT"), edges, None).collect()}
+    assert got == {v: (label[v], depth[v]) for v in depth}
+    assert len(writes) < 40

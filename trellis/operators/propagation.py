@@ -13,6 +13,9 @@ This cuts the lineage each round, lets a stopped run resume from its last
 committed round, and leaves each round's write proportional to the
 vertices it labelled, not to the whole graph.
 
+A run without a limit of rounds (:func:`spread_to_end`) first skips along
+chains, so that its rounds don't grow with the length of a chain.
+
 The labelled vertices also stay on the executors, dealt by id.  The offers of
 a round are grouped by the same ids, so they meet them in place: a round
 shuffles its frontier and its offers, never the vertices labelled before.
@@ -24,7 +27,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -32,7 +35,7 @@ from trellis.config import work_dir
 from trellis.operators.adjacency import adjacency_to_edges
 from trellis.operators.skew import SaltedEdges, repeat, salt_edges, split_keys, spread
 from trellis.sources import commits
-from trellis.sources.stages import checkpoint
+from trellis.sources.stages import Latest, checkpoint
 
 STATE_SCHEMA = "id BIGINT, label BIGINT, depth INT"
 #: Rounds whose vertices are held apart before they are merged into one frame.
@@ -181,12 +184,15 @@ def spread_labels(
     ``seeds`` holds the seed ids, ``edges`` the (src, dst) pairs.
     ``sender_filter`` removes frontier rows that may not send (such as a
     seed whose label is 0).  With ``max_rounds=None`` the run goes on until
-    a round labels no new vertex.  Rounds already committed in
+    a round labels no new vertex; without ``stage_dir`` and ``sender_filter``
+    it then skips along chains.  Rounds already committed in
     ``stage_dir`` are read back, not recomputed; a folder that holds the
     rounds of other seeds or edges, or of another ``sender_filter`` by name, is
     an error.
     """
     spark = seeds.sparkSession
+    if max_rounds is None and not stage_dir and not sender_filter and isinstance(edges, DataFrame):
+        return spread_to_end(seeds, edges)
     if stage_dir:
         laid_out = edges.edges if isinstance(edges, SaltedEdges) else edges
         rule = sender_filter.__name__ if sender_filter else "all send"
@@ -220,6 +226,66 @@ def spread_labels(
             salted.release()
 
 
+def _chains(arcs: DataFrame) -> DataFrame:
+    """(id, start, steps) of every vertex that can only be reached along one chain, and where that starts.
+
+    A vertex with a single predecessor is reached through it alone.  Such
+    vertices ask their predecessor for its own and so double their steps in
+    every round.  On a circle of them, and behind it, start is null: nothing
+    leads there.
+    """
+    single = arcs.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("n"), F.min("src").alias("start")).where("n = 1").drop("n")
+    single = checkpoint(single, "chain-links")
+    inner = single.select(F.col("id").alias("start"), F.lit(True).alias("inner"))
+    chains = checkpoint(single.join(inner, "start", "left").select("id", "start", F.lit(1).alias("steps"), F.coalesce("inner", F.lit(False)).alias("open")), "chains")
+    left, before = chains.where("open").count(), None
+    while left and left != before:
+        ahead = chains.toDF("start", "further", "more", "still")
+        moved = chains.where("open").join(ahead, "start").select("id", F.col("further").alias("start"), (F.col("steps") + F.col("more")).alias("steps"), F.col("still").alias("open"))
+        chains = checkpoint(chains.where("NOT open").unionByName(moved), "chains")
+        left, before = chains.where("open").count(), left
+    return chains.select("id", F.when(~F.col("open"), F.col("start")).alias("start"), "steps")
+
+
+def spread_to_end(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """Labelled vertices (id, label, depth) once no further vertex can be reached.
+
+    The result is that of :func:`spread_labels` without a limit of rounds.
+    Chains are skipped: only vertices with several predecessors take offers,
+    over edges that are as long as the chain before them, and chains are
+    filled in at the end.  An offer over fewer steps may come later than one
+    over more, so a vertex sends again whenever it finds a better one.
+    """
+    seeds = checkpoint(seeds.select("id").distinct(), "spread-seeds")
+    arcs = checkpoint(edges.select("src", "dst").distinct(), "spread-pairs").where("src IS NOT NULL AND dst IS NOT NULL AND src != dst")
+    # Seeds keep their own label, so nothing needs to lead to them.
+    arcs = checkpoint(arcs.join(seeds.withColumnRenamed("id", "dst"), "dst", "left_anti").select("src", "dst"), "spread-arcs")
+    chains = _chains(arcs)
+    ends = arcs.join(chains.select(F.col("id").alias("dst")), "dst", "left_anti")
+    long = ends.join(chains.withColumnRenamed("id", "src"), "src", "left").where("steps IS NULL OR start IS NOT NULL")
+    long = long.select(F.coalesce("start", "src").alias("src"), "dst", (F.coalesce("steps", F.lit(0)) + 1).alias("steps"))
+    salted = salt_edges(checkpoint(long.groupBy("src", "dst").agg(F.min("steps").alias("steps")), "spread-edges"), weight="steps")
+    latest = Latest("spread-state")
+    try:
+        # The greatest (-depth, label) is the label of the nearest seed, and the largest among equally near ones.
+        state = latest.keep(seeds.select("id", F.struct(F.lit(0).alias("above"), F.col("id").alias("label")).alias("best"), F.lit(True).alias("fresh")))
+        more = not state.isEmpty()
+        while more:
+            offer = F.struct((F.col("best.above") - F.col("steps")).alias("above"), F.col("best.label").alias("label"))
+            offers = salted.join(state.where("fresh").select("id", "best")).groupBy(F.col("dst").alias("id")).agg(F.max(offer).alias("offer"))
+            better = F.col("offer").isNotNull() & (F.col("best").isNull() | (F.col("offer") > F.col("best")))
+            found = Observation()
+            new = state.select("id", "best").join(offers, "id", "full").select("id", F.greatest("best", "offer").alias("best"), better.alias("fresh"))
+            state = latest.keep(new.observe(found, F.count(F.when(F.col("fresh"), 1)).alias("n")))
+            more = found.get["n"] > 0
+        along = chains.where("start IS NOT NULL").join(state.withColumnRenamed("id", "start"), "start")
+        reached = state.select("id", "best", F.lit(0).alias("steps")).unionByName(along.select("id", "best", "steps"))
+        return checkpoint(reached.select("id", "best.label", (F.col("steps") - F.col("best.above")).cast("int").alias("depth")), "spread")
+    finally:
+        salted.release()
+        latest.drop(seeds.sparkSession)
+
+
 def assignments(vertices: DataFrame, labelled: DataFrame, keep_unlisted: bool = True) -> DataFrame:
     """(id, label, depth) for every vertex, null label and depth when unreached.
 
