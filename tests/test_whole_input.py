@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.conftest import rows
-from trellis.operators.components import connected_components
+from trellis.operators import components
+from trellis.operators.components import connected_components, with_links
 from trellis.plans import matrices, parsing, partitions, streams
 from trellis.sources import catalog
 from trellis.sources.delimited import write_delimited
@@ -105,3 +106,18 @@ def test_components_of_chains_rings_and_stars(spark):
 def test_delimited_output_is_ordered(spark, scratch):
     write_delimited(spark.range(5).select((4 - F.col("id")).alias("a")), f"{scratch}/o", "\t", order_by=["a"])
     assert [r.value for r in spark.read.text(f"{scratch}/o").collect()] == list("01234")
+
+
+def test_stars_need_no_round_and_new_links_join_components(spark, monkeypatch):
+    written = []
+    store = components.checkpoint
+    monkeypatch.setattr(components, "checkpoint", lambda df, name: written.append(name) or store(df, name))
+    stars = [(k, c) for c in (10, 20, 30) for k in range(100 + c, 105 + c)]
+    found = connected_components(spark.createDataFrame(stars, "a BIGINT, b BIGINT"), "a", "b")
+    low = {v: c for k, c in stars for v in (k, c)}
+    assert dict(found.collect()) == low
+    assert len(written) == 1
+    more = [(111, 132), (7, 121), (500, 501), (112, 113)]
+    joined = low | {v: 10 for v, c in low.items() if c == 30} | {v: 7 for v, c in low.items() if c == 20} | {7: 7, 500: 500, 501: 500}
+    assert dict(with_links(found, spark.createDataFrame(more, "a BIGINT, b BIGINT"), "a", "b").collect()) == joined
+    assert dict(with_links(found, spark.createDataFrame([], "a BIGINT, b BIGINT"), "a", "b").collect()) == low

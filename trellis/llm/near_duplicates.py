@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from trellis.llm.batches import slices, stored
 from trellis.llm.shingles import confirmed, parity_sketch, shingle_set
-from trellis.operators.components import connected_components
+from trellis.operators.components import connected_components, with_links
 
 BANDS, BAND_ROWS = 32, 6
 HASHES = BANDS * BAND_ROWS
@@ -134,8 +134,8 @@ def _with_centres(members: DataFrame, signed: DataFrame, bounds: list[int]) -> D
     return likely.withColumn("place", best).where("place = 1").select("a", "b")
 
 
-def _across(members: DataFrame, signed: DataFrame, links: DataFrame, bounds: list[int], percent: int, likeliest: int | None = None) -> DataFrame:
-    """Plausible pairs (a, b) of bucket members that ``links`` leaves in different components.
+def _across(members: DataFrame, signed: DataFrame, components: DataFrame, bounds: list[int], percent: int, likeliest: int | None = None) -> DataFrame:
+    """Plausible pairs (a, b) of bucket members that lie in different ``components`` (id, component).
 
     With ``likeliest``, only so many partners of each member and bucket.
     """
@@ -168,8 +168,7 @@ def _across(members: DataFrame, signed: DataFrame, links: DataFrame, bounds: lis
     def pieces(n: Column, size: Column) -> Column:
         return F.ceil(F.greatest(n / BLOCK, size / BLOCK_SHINGLES))
 
-    components = connected_components(links, "a", "b").withColumnRenamed("id", "member")
-    placed = members.join(components, F.col("id") == F.col("member"), "left").select("band", "key", "id", F.coalesce("component", "id").alias("component"))
+    placed = members.join(components, "id", "left").select("band", "key", "id", F.coalesce("component", "id").alias("component"))
     placed = stored(placed.join(signed.select("id", "n_shingles"), "id"), "near-placed")
     sizes = placed.groupBy("band", "key", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
     open_buckets = (
@@ -213,11 +212,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     members = stored(banded.join(shared, ["band", "key"]), "near-members")
 
     links = confirmed(_with_centres(members, classes, bounds), docs, width, percent)
+    components = stored(connected_components(links, "a", "b"), "near-components")
     for likeliest in (LIKELIEST, None):
-        more = _across(members, classes, links, bounds, percent, likeliest)
-        links = links.unionByName(confirmed(more, docs, width, percent))
+        more = _across(members, classes, components, bounds, percent, likeliest)
+        if not more.isEmpty():
+            components = with_links(components, confirmed(more, docs, width, percent), "a", "b")
 
-    components = connected_components(links, "a", "b")
     reached = classes.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.join(reached, "digest", "left").select(
