@@ -175,3 +175,13 @@ def test_places_of_text_lines_sort_like_line_numbers(spark, scratch):
         assert "Join" not in plan and plan.count("FileScan") == 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_graph_text_is_parsed_once(spark, scratch):
+    from trellis.plans import partitions
+
+    # Lines made up for the test.
+    spark.createDataFrame([("1,2,3",), ("2,3",), ("4",)], "value STRING").coalesce(1).write.text(f"{scratch}/g")
+    graph = partitions.read_graph(spark, f"{scratch}/g", "text")
+    assert rows(graph.select("id", "adjacent")) == [(1, [2, 3]), (2, [3]), (4, [])]
+    assert not [f for f in graph.inputFiles() if "/g/" in f]
