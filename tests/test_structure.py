@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
+from trellis.operators import strong
 from trellis.operators.cores import core_numbers
 from trellis.operators.kmeans import silhouette
 from trellis.operators.propagation import edge_cut
@@ -89,6 +90,14 @@ def test_strong_components_of_rings_and_chains(spark, turned):
     assert strong_components(frame.limit(0)).count() == 0
 
 
+def test_strong_components_fold_chains_before_any_round(spark, monkeypatch):
+    # A ring with a short cut and a dead end consists of chains only, so no vertex needs to ask others.
+    monkeypatch.setattr(strong, "_least_reaching", lambda arcs: pytest.fail("chains were not folded"))
+    pairs = [*((k, (k + 1) % 200) for k in range(200)), (0, 100), (50, 5000), (5000, 5001)]
+    got = {r.id: r.component for r in strong_components(spark.createDataFrame(pairs, PAIRS)).collect()}
+    assert got == dict.fromkeys(range(200), 0)
+
+
 def test_suggestions_lose_no_candidate_of_a_hub(spark):
     rng = random.Random(6)
     pairs = {(0, k) for k in range(1, 200)} | {(k, 0) for k in range(1, 200, 2)} | {tuple(rng.sample(range(200), 2)) for _ in range(500)}
