@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
-from trellis.operators import strong
+from trellis.operators import strong, suggestions
 from trellis.operators.cores import core_numbers
 from trellis.operators.kmeans import silhouette
 from trellis.operators.propagation import edge_cut
@@ -111,6 +111,19 @@ def test_suggestions_lose_no_candidate_of_a_hub(spark):
     assert rows(neighbour_suggestions(frame)) == sorted(expected, key=repr)
 
 
+def test_suggestions_share_their_paths_among_enough_tasks(spark, monkeypatch):
+    # 30 vertices point to one that points to 40 others: 1,200 paths of two hops.
+    used = []
+    monkeypatch.setattr(suggestions, "PATHS", 100)
+    monkeypatch.setattr(suggestions, "partial_products", lambda m, n, tasks, make=suggestions.partial_products: used.append(tasks) or make(m, n, tasks))
+    partitions_before = spark.conf.get("spark.sql.shuffle.partitions")
+    pairs = [*((k, 0) for k in range(1, 31)), *((0, k) for k in range(100, 140))]
+    got = neighbour_suggestions(spark.createDataFrame(pairs, PAIRS))
+    assert rows(got) == sorted([(u, r, 99 + r, 1) for u in range(1, 31) for r in range(1, 11)], key=repr)
+    assert used == [max(12, int(partitions_before))]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions_before
+
+
 def test_silhouette_of_odd_clusters(spark):
     rng = random.Random(7)
     points = [(1e4 + rng.gauss(c, 0.4), rng.gauss(-c, 0.4), c) for c in range(4) for _ in range(30)] + [(50.0, 50.0, 9), (7.0, 7.0, 12), (7.0, 7.0, 12)]
